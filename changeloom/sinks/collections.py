@@ -58,7 +58,7 @@ def upsert(docs: DataFrame, path: str, keys: Sequence[str], order_cols: Sequence
     The batch is first reduced to its last row per key, so the write is
     proportional to the number of keys touched, not to the number of changes.
     """
-    marked = mark(docs, order_cols, deleted).drop(*[c for c in order_cols if c not in keys])
+    marked = mark(docs, order_cols, deleted)
     reduced = latest_by_key(marked, keys, order_by=[ORDER_COL])
     write_batch(reduced, path, batch_id)
 
