@@ -91,3 +91,256 @@ SELECT employeeId, name, salary, department, location, _op FROM (
   SELECT *, row_number() OVER (PARTITION BY employeeId ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn FROM joined
 ) WHERE rn = 1
 """
+
+
+def _ts(ms: str) -> str:
+    return f"make_timestamp(CAST({ms} AS BIGINT) * 1000)"
+
+
+_EMP_COLS = {"ID": "BIGINT", "NAME": "TXT", "DEPT_ID": "BIGINT", "SALARY": "BIGINT", "EMAIL": "TXT"}
+_TABLE_COLS = {
+    "EMPLOYEES": _EMP_COLS,
+    "DEPARTMENTS": {"ID": "BIGINT", "NAME": "TXT", "LOCATION": "TXT"},
+    "CUSTOMERS": {"ID": "BIGINT", "NAME": "TXT", "EMAIL": "TXT", "SEGMENT": "TXT", "CITY": "TXT"},
+    "PRODUCTS": {"ID": "BIGINT", "NAME": "TXT", "CATEGORY": "TXT", "PRICE": "DOUBLE", "STOCK": "BIGINT", "DESCRIPTION": "TXT"},
+    "ORDERS": {"ID": "BIGINT", "CUSTOMER_ID": "BIGINT", "PRODUCT_ID": "BIGINT", "QUANTITY": "DOUBLE", "AMOUNT": "DOUBLE", "STATUS": "TXT", "ORDER_TS": "TS"},
+}
+
+
+def _field(img: str, name: str, kind: str) -> str:
+    if kind == "TXT":
+        return _txt(img, name)
+    if kind == "DOUBLE":
+        return _num(img, name, "DOUBLE")
+    if kind == "TS":
+        return _ts(_num(img, name))
+    return _num(img, name)
+
+
+def _image_select(table: str, img: str = "a") -> str:
+    return ", ".join(f"{_field(img, n, k)} AS {n}" for n, k in _TABLE_COLS[table].items())
+
+
+def mirror_sql(table: str, max_seq: int | None = None) -> str:
+    """Current rows of one table: last change per key in log order, deletes removed."""
+    cut = "" if max_seq is None else f"AND seq <= {max_seq}"
+    return f"""
+WITH {decoded_changes_cte(f"topic = 'oracle.APPUSER.{table}'")},
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn
+  FROM changes WHERE true {cut}
+)
+SELECT {_image_select(table)} FROM last WHERE rn = 1 AND op <> 'd'
+"""
+
+
+DIRECT_SYNC_EMPLOYEES = mirror_sql("EMPLOYEES")
+DIRECT_SYNC_DEPARTMENTS = mirror_sql("DEPARTMENTS")
+DIRECT_SYNC_CUSTOMERS = mirror_sql("CUSTOMERS")
+DIRECT_SYNC_PRODUCTS = mirror_sql("PRODUCTS")
+DIRECT_SYNC_ORDERS = mirror_sql("ORDERS")
+MIRROR_AS_OF_SEQ_1257600000 = mirror_sql("EMPLOYEES", 1257600000)
+
+DECODE_EMPLOYEE_CHANGES_KEYS = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.EMPLOYEES'")}
+SELECT "partition", "offset", id, op, seq, {_ts('ts_ms')} AS ts FROM changes
+"""
+
+QUARANTINE_MALFORMED_KEYS = f"""
+WITH {decoded_changes_cte()}
+SELECT DISTINCT r.topic, r."partition", r."offset", r.value
+FROM _raw r ANTI JOIN changes c ON r.topic = c.topic AND r."partition" = c."partition" AND r."offset" = c."offset"
+WHERE r.topic IN ('oracle.APPUSER.EMPLOYEES','oracle.APPUSER.DEPARTMENTS','oracle.APPUSER.CUSTOMERS','oracle.APPUSER.PRODUCTS','oracle.APPUSER.ORDERS')
+"""
+
+LATE_COMMITS = f"""
+WITH {decoded_changes_cte()}
+SELECT topic, "partition", "offset", id, op, {_ts('source_ts_ms')} AS source_ts, {_ts('ts_ms')} AS delivered_ts,
+       ts_ms - source_ts_ms AS lag_ms
+FROM changes WHERE op IN ('c','u','d') AND ts_ms - source_ts_ms > 60000
+"""
+
+CHANGE_COUNTS_BY_HOUR = f"""
+WITH {decoded_changes_cte()}
+SELECT 'APPUSER.' || tbl AS source_table, op, make_timestamp((source_ts_ms // 3600000) * 3600000 * 1000) AS hour, count(*) AS changes
+FROM changes GROUP BY ALL
+"""
+
+HOT_KEYS_TOP = f"""
+WITH {decoded_changes_cte()},
+c AS (SELECT 'APPUSER.' || tbl AS source_table, id, count(*) AS records FROM changes GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, source_table, id) AS INTEGER) AS rank, source_table, id, records
+FROM c ORDER BY records DESC, source_table, id LIMIT 10
+"""
+
+LATEST_CHANGE_PER_ROW = f"""
+WITH {decoded_changes_cte()},
+l AS (SELECT *, row_number() OVER (PARTITION BY tbl, id ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn FROM changes)
+SELECT 'APPUSER.' || tbl AS source_table, id, op, seq FROM l WHERE rn = 1
+"""
+
+SNAPSHOT_POSITIONS = f"""
+WITH {decoded_changes_cte()},
+s AS (SELECT tbl, count(DISTINCT id) AS snapshot_rows,
+             max(TRY_CAST(json_extract_string(r.pl, '$.source.scn') AS BIGINT)) AS snapshot_seq
+      FROM changes c JOIN _ok r USING (topic, "partition", "offset") WHERE op = 'r' GROUP BY tbl)
+SELECT 'APPUSER.' || s.tbl AS source_table, snapshot_rows, snapshot_seq,
+  (SELECT count(*) FROM changes c WHERE c.tbl = s.tbl AND op IN ('c','u','d') AND seq > snapshot_seq) AS log_changes,
+  (SELECT count(*) FROM changes c WHERE c.tbl = s.tbl AND op IN ('c','u','d') AND seq <= snapshot_seq) AS early_changes
+FROM s
+"""
+
+INCLUDE_TABLES = f"""
+WITH {decoded_changes_cte()}
+SELECT c.topic, c."partition", c."offset", json_extract_string(r.pl, '$.source.schema') || '.' || c.tbl AS source_table
+FROM changes c JOIN _ok r USING (topic, "partition", "offset")
+WHERE json_extract_string(r.pl, '$.source.schema') || '.' || c.tbl IN ('APPUSER.EMPLOYEES', 'APPUSER.DEPARTMENTS')
+"""
+
+DEPARTMENT_STORE = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.DEPARTMENTS'")},
+l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn
+      FROM changes WHERE json_type(a) = 'OBJECT')
+SELECT id AS ID, {_txt('a', 'NAME')} AS NAME, {_txt('a', 'LOCATION')} AS LOCATION, seq FROM l WHERE rn = 1
+"""
+
+EMPLOYEE_JOIN_INPUT = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.EMPLOYEES'")}
+SELECT "partition", "offset", seq, {_num('a', 'DEPT_ID')} AS join_key, {_num('a', 'ID')} AS ID,
+       {_txt('a', 'NAME')} AS NAME, {_num('a', 'SALARY')} AS SALARY, op AS _op
+FROM changes WHERE json_type(a) = 'OBJECT' AND {_num('a', 'DEPT_ID')} IS NOT NULL
+"""
+
+ORDER_STATUS_TRANSITIONS = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.ORDERS'")},
+u AS (SELECT DISTINCT ON (id, seq, op) * FROM changes
+      WHERE op = 'u' AND json_type(b) = 'OBJECT' AND json_type(a) = 'OBJECT')
+SELECT {_txt('b', 'STATUS')} AS from_status, {_txt('a', 'STATUS')} AS to_status, count(*) AS changes
+FROM u WHERE {_txt('b', 'STATUS')} IS DISTINCT FROM {_txt('a', 'STATUS')} GROUP BY ALL
+"""
+
+PARTITION_OFFSETS_SUMMARY = """
+WITH r AS (SELECT DISTINCT * FROM (SELECT * FROM change_records UNION ALL SELECT * FROM doc_records))
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       min("offset") AS min_offset, max("offset") AS max_offset, max("offset") + 1 AS next_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM r GROUP BY ALL
+"""
+
+COMPACT_TOPIC = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+           FROM change_records WHERE key IS NOT NULL)
+SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+DUPLICATE_DELIVERIES = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM change_records WHERE value IS NOT NULL)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS copies
+FROM r GROUP BY topic, "partition", key, value HAVING count(*) >= 2
+"""
+
+UNROUTED_TOPICS = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM (SELECT * FROM change_records UNION ALL SELECT * FROM doc_records))
+SELECT topic, count(*) AS records, count(value) AS with_value FROM r
+WHERE topic NOT IN (SELECT topic FROM sink_routes) GROUP BY topic
+"""
+
+TOPIC_PATTERN_SCAN = """
+SELECT DISTINCT * FROM (SELECT * FROM change_records UNION ALL SELECT * FROM doc_records)
+WHERE regexp_full_match(topic, '^oracle\\.APPUSER\\..*$')
+"""
+
+_EXPORTS = """
+ex AS (SELECT DISTINCT * FROM emp_exports),
+o AS (SELECT * FROM ex WHERE export_id = 1),
+n AS (SELECT * FROM ex WHERE export_id = 2)"""
+
+SNAPSHOT_DIFF_EXPORTS = f"""
+WITH {_EXPORTS}
+SELECT coalesce(o.emp_id, n.emp_id) AS emp_id,
+  CASE WHEN o.emp_id IS NULL THEN 'c' WHEN n.emp_id IS NULL THEN 'd' ELSE 'u' END AS op,
+  CASE WHEN o.emp_id IS NOT NULL THEN struct_pack(name := o.name, dept_id := o.dept_id, salary := o.salary, email := o.email) END AS before,
+  CASE WHEN n.emp_id IS NOT NULL THEN struct_pack(name := n.name, dept_id := n.dept_id, salary := n.salary, email := n.email) END AS after
+FROM o FULL OUTER JOIN n ON o.emp_id = n.emp_id
+WHERE o.emp_id IS NULL OR n.emp_id IS NULL
+   OR o.name IS DISTINCT FROM n.name OR o.dept_id IS DISTINCT FROM n.dept_id
+   OR o.salary IS DISTINCT FROM n.salary OR o.email IS DISTINCT FROM n.email
+"""
+
+RECONCILE_REPLICA = f"""
+WITH {_EXPORTS},
+j AS (SELECT coalesce(n.emp_id, r.emp_id) AS emp_id, n.emp_id AS s_id, r.emp_id AS r_id,
+        list_filter([CASE WHEN n.dept_id IS DISTINCT FROM r.dept_id THEN 'dept_id' END,
+                     CASE WHEN n.email IS DISTINCT FROM r.email THEN 'email' END,
+                     CASE WHEN n.name IS DISTINCT FROM r.name THEN 'name' END,
+                     CASE WHEN n.salary IS DISTINCT FROM r.salary THEN 'salary' END], lambda x: x IS NOT NULL) AS d
+      FROM n FULL OUTER JOIN emp_replica r ON n.emp_id = r.emp_id)
+SELECT emp_id,
+  CASE WHEN r_id IS NULL THEN 'missing' WHEN s_id IS NULL THEN 'extra' ELSE 'different' END AS status,
+  CASE WHEN r_id IS NULL OR s_id IS NULL THEN []::VARCHAR[] ELSE d END AS diff_columns
+FROM j WHERE r_id IS NULL OR s_id IS NULL OR len(d) > 0
+"""
+
+EXPORT_PROFILES = f"""
+WITH {_EXPORTS}
+SELECT n.emp_id AS employeeId, n.name, n.salary, d.name AS department, d.location
+FROM n JOIN departments d ON n.dept_id = d.dept_id
+"""
+
+REPLICA_SCAN = "SELECT emp_id, name, dept_id, salary, email FROM emp_replica"
+
+SHIPMENTS_SYNC = """
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM doc_records
+           WHERE topic = 'enriched.shipments' AND value IS NOT NULL AND json_valid(value)
+             AND json_type(value::JSON) = 'OBJECT' AND json_type(value::JSON, '$.shipmentId') IN ('BIGINT', 'UBIGINT')),
+l AS (SELECT *, row_number() OVER (PARTITION BY CAST(json_extract(value::JSON, '$.shipmentId') AS BIGINT)
+                                   ORDER BY "partition" DESC, "offset" DESC) AS rn FROM r)
+SELECT CAST(json_extract(value::JSON, '$.shipmentId') AS BIGINT) AS shipmentId,
+       TRY_CAST(json_extract(value::JSON, '$.orderId') AS BIGINT) AS orderId,
+       json_extract_string(value::JSON, '$.status') AS status,
+       json_extract_string(value::JSON, '$.carrier') AS carrier,
+       json_extract_string(value::JSON, '$.city') AS city,
+       json_extract_string(value::JSON, '$.postcode') AS postcode,
+       TRY_CAST(json_extract(value::JSON, '$.weightKg') AS DOUBLE) AS weightKg,
+       make_timestamp(TRY_CAST(json_extract(value::JSON, '$.updatedAt') AS BIGINT) * 1000) AS updatedAt,
+       json_extract_string(value::JSON, '$.note') AS note
+FROM l WHERE rn = 1
+"""
+
+ENRICHED_ORDERS_ASOF = f"""
+WITH {decoded_changes_cte("topic IN ('oracle.APPUSER.ORDERS','oracle.APPUSER.CUSTOMERS','oracle.APPUSER.PRODUCTS')")},
+ord AS (SELECT * FROM changes WHERE tbl = 'ORDERS' AND json_type(a) = 'OBJECT'),
+cust AS (SELECT id, seq, "offset", "partition", {_txt('a', 'NAME')} AS cname, {_txt('a', 'SEGMENT')} AS segment
+         FROM changes WHERE tbl = 'CUSTOMERS' AND json_type(a) = 'OBJECT'),
+prod AS (SELECT id, seq, "offset", "partition", {_txt('a', 'NAME')} AS pname, {_num('a', 'PRICE', 'DOUBLE')} AS price
+         FROM changes WHERE tbl = 'PRODUCTS' AND json_type(a) = 'OBJECT'),
+oc AS (
+  SELECT o.*, c.id AS customerId, c.cname, c.segment,
+         row_number() OVER (PARTITION BY o.topic, o."partition", o."offset" ORDER BY c.seq DESC, c."offset" DESC, c."partition" DESC) AS rn
+  FROM ord o JOIN cust c ON c.id = {_num('o.a', 'CUSTOMER_ID')} AND c.seq <= o.seq
+),
+ocp AS (
+  SELECT oc.*, p.id AS productId, p.pname, p.price,
+         row_number() OVER (PARTITION BY oc.topic, oc."partition", oc."offset" ORDER BY p.seq DESC, p."offset" DESC, p."partition" DESC) AS rn2
+  FROM (SELECT * FROM oc WHERE rn = 1) oc JOIN prod p ON p.id = {_num('oc.a', 'PRODUCT_ID')} AND p.seq <= oc.seq
+),
+j AS (SELECT *, row_number() OVER (PARTITION BY {_num('a', 'ID')} ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn3
+      FROM ocp WHERE rn2 = 1)
+SELECT {_num('a', 'ID')} AS orderId, {_txt('a', 'STATUS')} AS status, {_num('a', 'QUANTITY', 'DOUBLE')} AS quantity,
+       {_num('a', 'AMOUNT', 'DOUBLE')} AS amount, {_ts(_num('a', 'ORDER_TS'))} AS orderTs,
+       customerId, cname AS customerName, segment, productId, pname AS product, price, op AS _op
+FROM j WHERE rn3 = 1
+"""
+
+ORDER_DOCUMENTS_WITH_DELETES = f"""
+WITH e AS ({ENRICHED_ORDERS_ASOF}),
+{decoded_changes_cte("topic = 'oracle.APPUSER.ORDERS'")},
+l AS (SELECT id, op, row_number() OVER (PARTITION BY id ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn FROM changes)
+SELECT e.* FROM e WHERE orderId NOT IN (SELECT id FROM l WHERE rn = 1 AND op = 'd')
+"""
+
+CHANGE_COUNTS_BY_HOUR_UNQUALIFIED = f"""
+WITH {decoded_changes_cte()}
+SELECT tbl AS source_table, op, make_timestamp((source_ts_ms // 3600000) * 3600000 * 1000) AS hour, count(*) AS changes
+FROM changes GROUP BY ALL
+"""
