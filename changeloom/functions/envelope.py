@@ -148,24 +148,40 @@ def _image_fault(raw: Column, parsed: Column) -> Column:
     return raw.isNotNull() & (parsed[_CORRUPT].isNotNull() | raw.rlike(_NON_STRING_VALUE))
 
 
-def parse_changes(records: DataFrame) -> DataFrame:
+def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    A one-element ``explode`` is a Generate node: filters on columns derived
+    from it cannot be pushed below it, so the optimizer never copies an
+    expensive parse into a pushed-down predicate.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def parse_changes(records: DataFrame, keep_value: bool = True) -> DataFrame:
     """Parse record values into envelope columns and flag what cannot decode.
 
     Returns every input record with ``reason`` (null when the record decodes,
     ``'tombstone'`` for a null value) and, for decodable records, the change
     columns: ``tbl, schema_name, id, op, seq, scn, ts_ms, source_ts_ms,
     before_json, after_json, before_img, after_img``.  Images are structs over
-    the fields of all captured tables; ``typed_changes`` narrows them.
+    the fields of all captured tables; ``typed_changes`` narrows them.  Each
+    value is parsed once, and each image once.
     """
     env = F.from_json(F.col("value"), _ENVELOPE_WIRE, _PARSE_OPTIONS)
     p = F.col("_env.payload")
-    parsed = records.withColumn("_env", env)
-    parsed = parsed.withColumn("_b", F.from_json(p["before"], _IMAGE_WIRE, _PARSE_OPTIONS)).withColumn(
-        "_a", F.from_json(p["after"], _IMAGE_WIRE, _PARSE_OPTIONS)
+    parsed = _once(records, env, "_env")
+    parsed = _once(
+        parsed,
+        F.struct(
+            F.from_json(p["before"], _IMAGE_WIRE, _PARSE_OPTIONS).alias("b"),
+            F.from_json(p["after"], _IMAGE_WIRE, _PARSE_OPTIONS).alias("a"),
+        ),
+        "_img",
     )
     typed_fields = dict(_ALL_FIELDS)
-    before_img = _typed_image(F.col("_b"), typed_fields)
-    after_img = _typed_image(F.col("_a"), typed_fields)
+    before_img = _typed_image(F.col("_img.b"), typed_fields)
+    after_img = _typed_image(F.col("_img.a"), typed_fields)
     op = p["op"]
     key = F.when(op == "d", before_img["ID"]).otherwise(after_img["ID"])
     src = p["source"]
@@ -178,13 +194,14 @@ def parse_changes(records: DataFrame) -> DataFrame:
         .when(F.col("_env").isNull() | F.col("_env")[_CORRUPT].isNotNull(), F.lit("not_json_envelope"))
         .when(p.isNull(), F.lit("no_payload"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("bad_op"))
-        .when(_image_fault(p["before"], F.col("_b")), F.lit("bad_before_image"))
-        .when(_image_fault(p["after"], F.col("_a")), F.lit("bad_after_image"))
+        .when(_image_fault(p["before"], F.col("_img.b")), F.lit("bad_before_image"))
+        .when(_image_fault(p["after"], F.col("_img.a")), F.lit("bad_after_image"))
         .when(key.isNull(), F.lit("no_row_id"))
         .when(seq.isNull(), F.lit("no_log_position"))
     )
+    kept = [c for c in records.columns if keep_value or c not in ("value", "key")]
     return parsed.select(
-        *records.columns,
+        *kept,
         reason.alias("reason"),
         src["table"].alias("tbl"),
         src["schema"].alias("schema_name"),
@@ -201,9 +218,13 @@ def parse_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """Decodable change records (tombstones and rejects removed)."""
-    return parse_changes(records).where(F.col("reason").isNull()).drop("reason")
+def decoded(records: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Decodable change records (tombstones and rejects removed).
+
+    The raw key and value text is dropped unless ``keep_value``: decoded rows
+    are a fraction of the raw record size, which is what later shuffles carry.
+    """
+    return parse_changes(records, keep_value).where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(records: DataFrame) -> DataFrame:

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 _ORDER = ["seq", "_side", "offset", "partition"]
 
 
-def seq_bucket_width(facts: DataFrame, dims: DataFrame, buckets: int) -> int:
-    """Width of a seq range so that the log splits into about ``buckets`` ranges.
+def seq_bucket_width(rows: DataFrame, buckets: int) -> int:
+    """Width of a seq range so that the seq span of ``rows`` splits into about ``buckets`` ranges.
 
-    One aggregate over the seq columns; on a stored change table this reads
-    only Parquet column statistics and the seq column.
+    One small aggregate (two numbers reach the driver).  Ranges only balance
+    the work: a row's range is a monotone function of its seq, so rows outside
+    the measured span fall into the first or last ranges and results do not
+    depend on the width.
     """
-    both = facts.select("seq").unionByName(dims.select("seq"))
-    row = both.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    row = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     if row is None or row["lo"] is None:
         return 1
     return max(1, (int(row["hi"]) - int(row["lo"])) // max(1, buckets) + 1)
@@ -57,7 +58,9 @@ def lookup_join_asof(
     if width is None:
         if buckets is None:
             buckets = max(64, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        width = seq_bucket_width(facts, dims, buckets)
+        # Measured on the lookup side, which is far smaller than the facts
+        # and spans the same log.
+        width = seq_bucket_width(dims, buckets)
     fact_cols = facts.columns
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     keyed = facts.withColumn("_k", key)

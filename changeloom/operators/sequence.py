@@ -28,7 +28,7 @@ def previous_in_log_order(df: DataFrame, key: str, value: str, buckets: int | No
     if width is None:
         if buckets is None:
             buckets = max(64, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        width = seq_bucket_width(df, df.limit(0), buckets)
+        width = seq_bucket_width(df, buckets)
     cols = df.columns
     b = F.floor(F.col("seq") / F.lit(width))
     rows = df.select(F.col(key).alias("_k"), b.alias("_b"), *_ORDER, F.lit(False).alias("_seed"), F.struct(*[F.col(c) for c in cols]).alias("_row"))

@@ -35,9 +35,9 @@ def table_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("topic").isin(*TABLE_TOPICS))
 
 
-def distinct_changes(records: DataFrame) -> DataFrame:
+def distinct_changes(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Decodable records of the five table topics, one per (topic, partition, offset)."""
-    return decoded(table_records(records)).dropDuplicates(RECORD_ID)
+    return decoded(table_records(records), keep_value).dropDuplicates(RECORD_ID)
 
 
 def source_table(col: str = "tbl") -> F.Column:
@@ -243,7 +243,7 @@ _SCHEMA_FIELDS = T.StructType(
 
 def schema_history(records: DataFrame) -> DataFrame:
     """Row schema versions per topic, read from the schema embedded in each record."""
-    ch = distinct_changes(records)
+    ch = distinct_changes(records, keep_value=True)
     emb = F.from_json(F.col("value"), _SCHEMA_FIELDS)["schema"]["fields"]
     after = F.filter(emb, lambda f: f["field"] == "after")[0]["fields"]
     entries = F.array_sort(F.transform(after, lambda f: F.concat(f["field"], F.lit(":"), f["type"])))

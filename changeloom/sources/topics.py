@@ -19,7 +19,21 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 def read_records(spark: SparkSession, base: str, name: str = "change_records") -> DataFrame:
     """Read a record dump (``topic, partition, offset, timestamp, key, value``)."""
-    return spark.read.parquet(table_path(base, name)).select(*RECORD_COLUMNS)
+    return spread_for_decode(spark.read.parquet(table_path(base, name)).select(*RECORD_COLUMNS))
+
+
+def spread_for_decode(records: DataFrame) -> DataFrame:
+    """Spread records over the session's cores when the scan yields fewer tasks.
+
+    Decoding JSON is CPU-bound.  A large dump is read by thousands of scan
+    tasks and is left as it is; a file with a single row group is read by one
+    task, so its rows are spread round-robin before the decode.
+    """
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() * 2 <= cores:
+        return records.repartition(cores)
+    return records
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
