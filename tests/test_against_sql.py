@@ -60,3 +60,16 @@ def test_job_equals_sql(spark, data_dir, name):
 def test_job_equals_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert rows_of(job(spark, odd_dir)) == sql_rows(sql, odd_dir)
+
+
+def test_general_enrichment_reproduces_order_documents(spark, data_dir):
+    from changeloom.functions.envelope import CUSTOMERS, ORDERS, PRODUCTS
+    from changeloom.plans.enrich import Lookup, run_enriched_sync
+
+    fact = {"ID": "orderId", "STATUS": "status", "QUANTITY": "quantity", "AMOUNT": "amount", "ORDER_TS": "orderTs"}
+    lookups = [
+        Lookup(CUSTOMERS, "CUSTOMER_ID", {"ID": "customerId", "NAME": "customerName", "SEGMENT": "segment"}),
+        Lookup(PRODUCTS, "PRODUCT_ID", {"ID": "productId", "NAME": "product", "PRICE": "price"}),
+    ]
+    docs = run_enriched_sync(spark, data_dir, ORDERS, fact, lookups, "orderId", "orders")
+    assert rows_of(docs) == sql_rows(S.ENRICHED_ORDERS_ASOF, data_dir)
