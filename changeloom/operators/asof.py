@@ -5,9 +5,13 @@ or before each fact.  A plain ``dim.seq <= fact.seq`` join would pair every fact
 with every earlier version, and a window over the lookup key alone would send
 all facts of a hot key (a department with a third of all employees, a product
 with a tenth of all orders) to one task.  Instead the log is cut into ranges of
-``seq``: the window runs per (key, range), and each range is seeded with the
-last version from earlier ranges, found on a per-(key, range) summary that is
-small whatever the data size.
+``seq``: facts and versions are shuffled once by (key, range) and a window
+finds each fact's version inside its range.  Facts with none there take the
+last version of an earlier range from a per-key list built from the lookup
+side alone (one entry per range, so its length is bounded by the number of
+ranges).  That join is on the lookup key: the planner broadcasts the lists
+when they are small, and adaptive execution splits a hot key's facts
+otherwise.
 
 ``lookup_join_static`` is the case of a lookup table that does not change; the
 planner (with adaptive execution) broadcasts it only when its measured size is
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 _ORDER = ["seq", "_side", "offset", "partition"]
 
 
+
 def seq_bucket_width(rows: DataFrame, buckets: int) -> int:
     """Width of a seq range so that the seq span of ``rows`` splits into about ``buckets`` ranges.
 
@@ -88,41 +93,19 @@ def lookup_join_asof(
         F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"),
         F.col(dim_col).alias("_dim"),
     )
-
-    # Seeds: per (key, range) holding facts, the last version of earlier ranges.
-    version = F.struct("seq", "offset", "partition", "_dim")
-    last_per_range = d.groupBy("_k", "_b").agg(
-        F.max_by(version, F.struct("seq", "offset", "partition")).alias("_v")
-    )
-    markers = f.select("_k", "_b").distinct()
-    summary = markers.select("_k", "_b", F.lit(0).alias("_o"), F.lit(None).cast(last_per_range.schema["_v"].dataType).alias("_v")).unionByName(
-        last_per_range.select("_k", "_b", F.lit(1).alias("_o"), "_v")
-    )
-    carried = F.last("_v", ignorenulls=True).over(
-        Window.partitionBy("_k").orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    seeds = (
-        summary.withColumn("_seed", carried)
-        .where((F.col("_o") == 0) & F.col("_seed").isNotNull())
-        .select(
-            "_k",
-            "_b",
-            F.col("_seed.seq").alias("seq"),
-            F.lit(0).alias("_side"),
-            F.col("_seed.offset").alias("offset"),
-            F.col("_seed.partition").alias("partition"),
-            F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"),
-            F.col("_seed._dim").alias("_dim"),
-        )
-    )
-
+    # Facts and versions meet in one shuffle by (key, range); the window
+    # finds each fact's version inside its own range.
     w = Window.partitionBy("_k", "_b").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = (
-        f.unionByName(d)
-        .unionByName(seeds)
-        .withColumn("_in_force", F.last("_dim", ignorenulls=True).over(w))
-        .where(F.col("_side") == 1)
-        .select("_fact.*", F.col("_in_force").alias(dim_col))
+    in_range = f.unionByName(d).withColumn("_in_range", F.last("_dim", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+
+    # Facts with no version inside their range take the last version of an
+    # earlier range.  Built from the lookup side only: per key, the last
+    # version of each range holding versions, at most one entry per range.
+    per_range = d.groupBy("_k", "_b").agg(F.max_by(F.struct("_b", "_dim"), F.struct("seq", "offset", "partition")).alias("_v"))
+    ranges = per_range.groupBy("_k").agg(F.array_sort(F.collect_list("_v")).alias("_ranges"))
+    earlier = F.filter(F.col("_ranges"), lambda r: r["_b"] < F.col("_b"))
+    joined = in_range.join(ranges, "_k", "left").select(
+        "_fact.*", F.coalesce(F.col("_in_range"), F.try_element_at(earlier, F.lit(-1))["_dim"]).alias(dim_col)
     )
     if how == "inner":
         return joined.where(F.col(dim_col).isNotNull())
