@@ -62,19 +62,22 @@ def _txt(img: str, field: str) -> str:
     return f"json_extract_string({img}, '$.{field}')"
 
 
-EMPLOYEE_PROFILES = f"""
+def employee_profiles_sql(cut: int | None = None) -> str:
+    """Profiles from the as-of join; with ``cut`` only changes at or below that log position."""
+    where = "" if cut is None else f"AND seq <= {cut}"
+    return f"""
 WITH {decoded_changes_cte("topic IN ('oracle.APPUSER.EMPLOYEES','oracle.APPUSER.DEPARTMENTS')")},
 emp AS (
   SELECT {_num('a','DEPT_ID')} AS k, seq, 1 AS side, "offset", "partition", op,
          {_num('a','ID')} AS employeeId, {_txt('a','NAME')} AS name, {_num('a','SALARY')} AS salary,
          NULL AS dname, NULL AS dloc
-  FROM changes WHERE tbl = 'EMPLOYEES' AND json_type(a) = 'OBJECT'
+  FROM changes WHERE tbl = 'EMPLOYEES' AND json_type(a) = 'OBJECT' {where}
 ),
 dept AS (
   SELECT id AS k, seq, 0 AS side, "offset", "partition", op,
          NULL AS employeeId, NULL AS name, NULL AS salary,
          {_txt('a','NAME')} AS dname, {_txt('a','LOCATION')} AS dloc
-  FROM changes WHERE tbl = 'DEPARTMENTS' AND json_type(a) = 'OBJECT'
+  FROM changes WHERE tbl = 'DEPARTMENTS' AND json_type(a) = 'OBJECT' {where}
 ),
 u AS (SELECT * FROM emp WHERE k IS NOT NULL UNION ALL BY NAME SELECT * FROM dept),
 filled AS (
@@ -93,6 +96,10 @@ SELECT employeeId, name, salary, department, location, _op FROM (
 """
 
 
+EMPLOYEE_PROFILES = employee_profiles_sql()
+EMPLOYEE_PROFILES_AS_OF_SEQ_1257600000 = employee_profiles_sql(1257600000)
+
+
 def _ts(ms: str) -> str:
     return f"make_timestamp(CAST({ms} AS BIGINT) * 1000)"
 
@@ -344,3 +351,225 @@ WITH {decoded_changes_cte()}
 SELECT tbl AS source_table, op, make_timestamp((source_ts_ms // 3600000) * 3600000 * 1000) AS hour, count(*) AS changes
 FROM changes GROUP BY ALL
 """
+
+_EMP_DEPT = "topic IN ('oracle.APPUSER.EMPLOYEES','oracle.APPUSER.DEPARTMENTS')"
+
+EMPLOYEE_PROFILES_STATIC = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.EMPLOYEES'")},
+j AS (
+  SELECT {_num('a', 'ID')} AS employeeId, {_txt('a', 'NAME')} AS name, {_num('a', 'SALARY')} AS salary,
+         d.name AS department, d.location, op AS _op, seq, "offset", "partition"
+  FROM changes c JOIN departments d ON d.dept_id = {_num('c.a', 'DEPT_ID')}
+  WHERE json_type(a) = 'OBJECT'
+)
+SELECT employeeId, name, salary, department, location, _op FROM (
+  SELECT *, row_number() OVER (PARTITION BY employeeId ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn FROM j
+) WHERE rn = 1
+"""
+
+UNMATCHED_EMPLOYEE_CHANGES = f"""
+WITH {decoded_changes_cte(_EMP_DEPT)},
+emp AS (SELECT * FROM changes WHERE tbl = 'EMPLOYEES' AND json_type(a) = 'OBJECT'),
+dept AS (SELECT id, seq FROM changes WHERE tbl = 'DEPARTMENTS' AND json_type(a) = 'OBJECT')
+SELECT "partition", "offset", {_num('a', 'ID')} AS ID, {_num('a', 'DEPT_ID')} AS DEPT_ID, seq,
+       CASE WHEN {_num('a', 'DEPT_ID')} IS NULL THEN 'null_dept' ELSE 'no_department' END AS reason
+FROM emp e
+WHERE {_num('a', 'DEPT_ID')} IS NULL
+   OR NOT EXISTS (SELECT 1 FROM dept d WHERE d.id = {_num('e.a', 'DEPT_ID')} AND d.seq <= e.seq)
+"""
+
+EMPLOYEE_HISTORY = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.EMPLOYEES'")},
+ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, seq ORDER BY "offset" DESC, "partition" DESC) AS rn FROM changes) WHERE rn = 1),
+h AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY seq, "offset", "partition") AS INTEGER) AS version,
+         lead(seq) OVER (PARTITION BY id ORDER BY seq, "offset", "partition") AS valid_to_seq
+  FROM ev
+)
+SELECT id AS ID, version, op, {_txt('a', 'NAME')} AS NAME, {_num('a', 'DEPT_ID')} AS DEPT_ID, {_num('a', 'SALARY')} AS SALARY,
+       {_txt('a', 'EMAIL')} AS EMAIL, seq AS valid_from_seq, valid_to_seq, {_ts('source_ts_ms')} AS valid_from,
+       valid_to_seq IS NULL AS current
+FROM h WHERE json_type(a) = 'OBJECT'
+"""
+
+ORDER_STATUS_TIMES = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.ORDERS'")},
+firsts AS (
+  SELECT id,
+    {", ".join(f"arg_min(source_ts_ms, (seq, \"offset\", \"partition\")) FILTER (WHERE {_txt('a', 'STATUS')} = '{st}') AS {st.lower()}_ms" for st in ["NEW", "PAID", "PACKED", "SHIPPED", "DELIVERED", "CANCELLED"])},
+    arg_max(op, (seq, "offset", "partition")) AS last_op
+  FROM changes GROUP BY id
+)
+SELECT id AS ID, {", ".join(f"{_ts(st.lower() + '_ms')} AS {st.lower()}_ts" for st in ["NEW", "PAID", "PACKED", "SHIPPED", "DELIVERED", "CANCELLED"])},
+       last_op = 'd' AS deleted
+FROM firsts
+"""
+
+PRODUCT_PRICE_HISTORY = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.PRODUCTS'")},
+ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, seq ORDER BY "offset" DESC, "partition" DESC) AS rn FROM changes) WHERE rn = 1),
+p AS (
+  SELECT id, seq, source_ts_ms, {_num('a', 'PRICE', 'DOUBLE')} AS price,
+         lag({_num('a', 'PRICE', 'DOUBLE')}) OVER (PARTITION BY id ORDER BY seq, "offset", "partition") AS previous_price,
+         row_number() OVER (PARTITION BY id ORDER BY seq, "offset", "partition") AS n
+  FROM ev WHERE json_type(a) = 'OBJECT'
+)
+SELECT id AS ID, seq, {_ts('source_ts_ms')} AS ts, price, previous_price FROM p
+WHERE n = 1 OR price IS DISTINCT FROM previous_price
+"""
+
+ORDER_DOCUMENTS_CURRENT = f"""
+WITH o AS ({mirror_sql("ORDERS")}), c AS ({mirror_sql("CUSTOMERS")}), p AS ({mirror_sql("PRODUCTS")})
+SELECT o.ID AS orderId, o.STATUS AS status, o.QUANTITY AS quantity, o.AMOUNT AS amount, o.ORDER_TS AS orderTs,
+       c.ID AS customerId, c.NAME AS customerName, c.SEGMENT AS segment, p.ID AS productId, p.NAME AS product, p.PRICE AS price
+FROM o LEFT JOIN c ON c.ID = o.CUSTOMER_ID LEFT JOIN p ON p.ID = o.PRODUCT_ID
+"""
+
+NET_CHANGES_BETWEEN_578000000_1257600000 = f"""
+WITH lo AS ({mirror_sql("EMPLOYEES", 578000000)}), hi AS ({mirror_sql("EMPLOYEES", 1257600000)})
+SELECT coalesce(lo.ID, hi.ID) AS ID,
+  CASE WHEN lo.ID IS NULL THEN 'c' WHEN hi.ID IS NULL THEN 'd' ELSE 'u' END AS op,
+  CASE WHEN hi.ID IS NOT NULL THEN struct_pack(ID := hi.ID, NAME := hi.NAME, DEPT_ID := hi.DEPT_ID, SALARY := hi.SALARY, EMAIL := hi.EMAIL) END AS after
+FROM lo FULL OUTER JOIN hi ON lo.ID = hi.ID
+WHERE lo.ID IS NULL OR hi.ID IS NULL OR lo.NAME IS DISTINCT FROM hi.NAME OR lo.DEPT_ID IS DISTINCT FROM hi.DEPT_ID
+   OR lo.SALARY IS DISTINCT FROM hi.SALARY OR lo.EMAIL IS DISTINCT FROM hi.EMAIL
+"""
+
+MIRROR_DAILY_MERGES_MARCH_2_TO_8 = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.EMPLOYEES'")},
+tagged AS (SELECT *, greatest(CAST(make_timestamp(ts_ms * 1000) AS DATE), DATE '2026-03-02') AS rec_day FROM changes),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-02', DATE '2026-03-09', INTERVAL 1 DAY) t(d)),
+l AS (
+  SELECT day, t.*, row_number() OVER (PARTITION BY day, id ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn
+  FROM days JOIN tagged t ON t.rec_day <= days.day
+)
+SELECT day, {_image_select("EMPLOYEES")} FROM l WHERE rn = 1 AND op <> 'd'
+"""
+
+STALE_PROFILES = f"""
+WITH {decoded_changes_cte(_EMP_DEPT)},
+emp AS (
+  SELECT {_num('a','DEPT_ID')} AS k, seq, 1 AS side, "offset", "partition",
+         {_num('a','ID')} AS employeeId, NULL AS dname, NULL AS dloc
+  FROM changes WHERE tbl = 'EMPLOYEES' AND json_type(a) = 'OBJECT'
+),
+dept AS (
+  SELECT id AS k, seq, 0 AS side, "offset", "partition", NULL AS employeeId,
+         {_txt('a','NAME')} AS dname, {_txt('a','LOCATION')} AS dloc
+  FROM changes WHERE tbl = 'DEPARTMENTS' AND json_type(a) = 'OBJECT'
+),
+filled AS (
+  SELECT *, last_value(CASE WHEN side = 0 THEN struct_pack(n := dname, l := dloc) END IGNORE NULLS)
+      OVER (PARTITION BY k ORDER BY seq, side, "offset", "partition" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS d
+  FROM (SELECT * FROM emp WHERE k IS NOT NULL UNION ALL BY NAME SELECT * FROM dept)
+),
+prof AS (
+  SELECT * FROM (
+    SELECT employeeId, k AS dept_id, d.n AS department, d.l AS location,
+           row_number() OVER (PARTITION BY employeeId ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn
+    FROM filled WHERE side = 1 AND d IS NOT NULL) WHERE rn = 1
+),
+cur AS (
+  SELECT * FROM (SELECT id, {_txt('a','NAME')} AS cn, {_txt('a','LOCATION')} AS cl,
+                        row_number() OVER (PARTITION BY id ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn
+                 FROM changes WHERE tbl = 'DEPARTMENTS' AND json_type(a) = 'OBJECT') WHERE rn = 1
+)
+SELECT employeeId, dept_id, department, location, cn AS current_department, cl AS current_location
+FROM prof JOIN cur ON cur.id = prof.dept_id
+WHERE department IS DISTINCT FROM cn OR location IS DISTINCT FROM cl
+"""
+
+TOMBSTONE_AUDIT = f"""
+WITH {decoded_changes_cte()},
+t AS (
+  SELECT DISTINCT topic, "partition", "offset",
+         CASE WHEN json_valid(key) AND json_type(key::JSON, '$.payload.ID') IN ('DOUBLE','BIGINT','UBIGINT')
+              THEN CAST(trunc(CAST(json_extract(key::JSON, '$.payload.ID') AS DOUBLE)) AS BIGINT) END AS tid
+  FROM change_records WHERE value IS NULL AND topic LIKE 'oracle.APPUSER.%'
+),
+tomb AS (SELECT * FROM t WHERE tid IS NOT NULL),
+dels AS (SELECT topic, "partition", "offset", id FROM changes WHERE op = 'd'),
+topics AS (SELECT unnest(['oracle.APPUSER.EMPLOYEES','oracle.APPUSER.DEPARTMENTS','oracle.APPUSER.CUSTOMERS','oracle.APPUSER.PRODUCTS','oracle.APPUSER.ORDERS']) AS topic)
+SELECT topic,
+  (SELECT count(*) FROM dels d WHERE d.topic = topics.topic) AS deletes,
+  (SELECT count(*) FROM tomb x WHERE x.topic = topics.topic) AS tombstones,
+  (SELECT count(*) FROM dels d WHERE d.topic = topics.topic AND NOT EXISTS (
+      SELECT 1 FROM tomb x WHERE x.topic = d.topic AND x."partition" = d."partition" AND x.tid = d.id AND x."offset" > d."offset")) AS orphan_deletes,
+  (SELECT count(*) FROM tomb x WHERE x.topic = topics.topic AND NOT EXISTS (
+      SELECT 1 FROM dels d WHERE x.topic = d.topic AND x."partition" = d."partition" AND x.tid = d.id AND x."offset" > d."offset")) AS orphan_tombstones
+FROM topics
+"""
+
+DECODE_SHIPMENT_DOCUMENTS = """
+SELECT DISTINCT "partition", "offset",
+       CAST(json_extract(value::JSON, '$.shipmentId') AS BIGINT) AS shipmentId,
+       TRY_CAST(json_extract(value::JSON, '$.orderId') AS BIGINT) AS orderId,
+       json_extract_string(value::JSON, '$.status') AS status,
+       json_extract_string(value::JSON, '$.carrier') AS carrier,
+       json_extract_string(value::JSON, '$.city') AS city,
+       json_extract_string(value::JSON, '$.postcode') AS postcode,
+       TRY_CAST(json_extract(value::JSON, '$.weightKg') AS DOUBLE) AS weightKg,
+       make_timestamp(TRY_CAST(json_extract(value::JSON, '$.updatedAt') AS BIGINT) * 1000) AS updatedAt,
+       json_extract_string(value::JSON, '$.note') AS note
+FROM doc_records
+WHERE topic = 'enriched.shipments' AND value IS NOT NULL AND json_valid(value)
+  AND json_type(value::JSON) = 'OBJECT' AND json_type(value::JSON, '$.shipmentId') IN ('BIGINT', 'UBIGINT')
+"""
+
+SNAPSHOT_LOAD_EXPORT = """
+SELECT DISTINCT 'APPUSER.EMPLOYEES' AS source_table, emp_id, 'r' AS op, CAST(0 AS BIGINT) AS seq,
+       struct_pack(name := name, dept_id := dept_id, salary := salary, email := email) AS after
+FROM emp_exports WHERE export_id = 1
+"""
+
+SNAPSHOT_THEN_LOG = f"""
+WITH {decoded_changes_cte()},
+cut AS (SELECT c.tbl, max(TRY_CAST(json_extract_string(r.pl, '$.source.scn') AS BIGINT)) AS snap
+        FROM changes c JOIN _ok r USING (topic, "partition", "offset") WHERE op = 'r' GROUP BY c.tbl)
+SELECT topic, "partition", "offset", 'APPUSER.' || c.tbl AS source_table, id, op, seq
+FROM changes c LEFT JOIN cut USING (tbl)
+WHERE op = 'r' OR (op IN ('c','u','d') AND seq > snap)
+"""
+
+ROUTE_TO_TOPICS = f"""
+WITH {decoded_changes_cte()}
+SELECT c.topic, c."partition", c."offset", 'oracle.' || json_extract_string(r.pl, '$.source.schema') || '.' || c.tbl AS routed_topic
+FROM changes c JOIN _ok r USING (topic, "partition", "offset")
+"""
+
+TOPIC_SCAN_FROM_OFFSETS = """
+SELECT DISTINCT * FROM change_records
+WHERE topic IN ('oracle.APPUSER.EMPLOYEES', 'oracle.APPUSER.DEPARTMENTS')
+  AND NOT (topic = 'oracle.APPUSER.EMPLOYEES' AND "partition" = 0 AND "offset" < 100)
+  AND NOT (topic = 'oracle.APPUSER.EMPLOYEES' AND "partition" = 1 AND "offset" < 50)
+  AND NOT (topic = 'oracle.APPUSER.DEPARTMENTS' AND "partition" = 0 AND "offset" < 5)
+"""
+
+EMPLOYEE_PROFILES_WITH_DELETES = f"""
+WITH {decoded_changes_cte(_EMP_DEPT)},
+emp AS (
+  SELECT {_num('a','DEPT_ID')} AS k, seq, 1 AS side, "offset", "partition", op,
+         {_num('a','ID')} AS employeeId, {_txt('a','NAME')} AS name, {_num('a','SALARY')} AS salary,
+         NULL AS dname, NULL AS dloc
+  FROM changes WHERE tbl = 'EMPLOYEES' AND json_type(a) = 'OBJECT'
+),
+dept AS (
+  SELECT id AS k, seq, 0 AS side, "offset", "partition", op, NULL AS employeeId, NULL AS name, NULL AS salary,
+         {_txt('a','NAME')} AS dname, {_txt('a','LOCATION')} AS dloc
+  FROM changes WHERE tbl = 'DEPARTMENTS' AND json_type(a) = 'OBJECT'
+),
+filled AS (
+  SELECT *, last_value(CASE WHEN side = 0 THEN struct_pack(n := dname, l := dloc) END IGNORE NULLS)
+      OVER (PARTITION BY k ORDER BY seq, side, "offset", "partition" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS d
+  FROM (SELECT * FROM emp WHERE k IS NOT NULL UNION ALL BY NAME SELECT * FROM dept)
+),
+events AS (
+  SELECT employeeId, name, salary, d.n AS department, d.l AS location, op AS _op, seq, "offset", "partition"
+  FROM filled WHERE side = 1 AND d IS NOT NULL
+  UNION ALL
+  SELECT id, NULL, NULL, NULL, NULL, 'd', seq, "offset", "partition" FROM changes WHERE tbl = 'EMPLOYEES' AND op = 'd'
+)
+SELECT employeeId, name, salary, department, location, _op FROM (
+  SELECT *, row_number() OVER (PARTITION BY employeeId ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn FROM events
+) WHERE rn = 1 AND _op <> 'd'
+"""

@@ -47,6 +47,28 @@ CASES = {
     "export_profiles": (exports.run_export_profiles, S.EXPORT_PROFILES),
     "replica_scan": (exports.run_replica_scan, S.REPLICA_SCAN),
     "shipments_sync": (shipments.run_shipments_sync, S.SHIPMENTS_SYNC),
+    "employee_profiles_as_of_seq": (lambda s, d: profiles.run_employee_profiles_as_of(s, d, 1257600000), S.EMPLOYEE_PROFILES_AS_OF_SEQ_1257600000),
+    "employee_profiles_static": (profiles.run_employee_profiles_static, S.EMPLOYEE_PROFILES_STATIC),
+    "employee_profiles_with_deletes": (profiles.run_employee_profiles_with_deletes, S.EMPLOYEE_PROFILES_WITH_DELETES),
+    "unmatched_employee_changes": (profiles.run_unmatched_employee_changes, S.UNMATCHED_EMPLOYEE_CHANGES),
+    "stale_profiles": (profiles.run_stale_profiles, S.STALE_PROFILES),
+    "employee_history": (mirrors.run_employee_history, S.EMPLOYEE_HISTORY),
+    "net_changes_between": (lambda s, d: mirrors.run_net_changes_between(s, d, 578000000, 1257600000), S.NET_CHANGES_BETWEEN_578000000_1257600000),
+    "mirror_daily_merges": (lambda s, d: mirrors.run_mirror_daily_merges(s, d, "2026-03-02", "2026-03-08"), S.MIRROR_DAILY_MERGES_MARCH_2_TO_8),
+    "order_status_times": (lambda s, d: orders.order_status_times(_records(s, d)), S.ORDER_STATUS_TIMES),
+    "product_price_history": (lambda s, d: orders.product_price_history(_records(s, d)), S.PRODUCT_PRICE_HISTORY),
+    "order_documents_current": (lambda s, d: orders.order_documents_current(_records(s, d)), S.ORDER_DOCUMENTS_CURRENT),
+    "tombstone_audit": (lambda s, d: changes.tombstone_audit(s, _records(s, d)), S.TOMBSTONE_AUDIT),
+    "decode_shipment_documents": (lambda s, d: shipments.decode_shipment_documents(read_records(s, d, "doc_records")), S.DECODE_SHIPMENT_DOCUMENTS),
+    "snapshot_load_export": (exports.run_snapshot_load_export, S.SNAPSHOT_LOAD_EXPORT),
+    "snapshot_then_log": (lambda s, d: changes.snapshot_then_log(_records(s, d)), S.SNAPSHOT_THEN_LOG),
+    "route_to_topics": (changes.run_route_to_topics, S.ROUTE_TO_TOPICS),
+    "topic_scan_from_offsets": (
+        lambda s, d: topics.run_topic_scan_from_offsets(
+            s, d, [EMPLOYEES.topic, DEPARTMENTS.topic], {(EMPLOYEES.topic, 0): 100, (EMPLOYEES.topic, 1): 50, (DEPARTMENTS.topic, 0): 5}
+        ),
+        S.TOPIC_SCAN_FROM_OFFSETS,
+    ),
 }
 
 
@@ -56,7 +78,10 @@ def test_job_equals_sql(spark, data_dir, name):
     assert rows_of(job(spark, data_dir)) == sql_rows(sql, data_dir)
 
 
-@pytest.mark.parametrize("name", ["employee_profiles", "direct_sync_employees", "quarantine_malformed", "enriched_orders_asof", "duplicate_deliveries"])
+@pytest.mark.parametrize(
+    "name",
+    ["employee_profiles", "direct_sync_employees", "quarantine_malformed", "enriched_orders_asof", "duplicate_deliveries", "tombstone_audit", "employee_history", "product_price_history"],
+)
 def test_job_equals_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert rows_of(job(spark, odd_dir)) == sql_rows(sql, odd_dir)
