@@ -8,14 +8,13 @@ task in the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.functions.envelope import (
     EMPLOYEES,
+    parse_changes,
     TABLE_TOPICS,
     decoded,
     epoch_ms_to_ts,
@@ -287,10 +286,6 @@ def run_route_to_topics(spark: SparkSession, base: str, prefix: str = "oracle")
     return write_table(route_to_topics(read_records(spark, base), prefix), f"{out}/records", partition_by=["routed_topic"])
 
 
-def topics_in(records: DataFrame) -> Iterable[str]:
-    return TABLE_TOPICS
-
-
 def heavy_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Source rows holding at least ``share`` of their topic's records.
 
@@ -299,9 +294,12 @@ def heavy_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     totals are a five-row table.  Tombstones count (their key names the row);
     undecodable values do not.
     """
-    recs = table_records(records).dropDuplicates(RECORD_ID)
-    parsed = recs.join(decoded(recs).select(*RECORD_ID, F.lit(True).alias("_ok")), RECORD_ID, "left")
-    kept = parsed.where(F.col("value").isNull() | F.col("_ok").isNotNull()).select("topic", _record_key_id(F.col("key")).alias("id"))
+    parsed = parse_changes(table_records(records))
+    kept = (
+        parsed.where(F.col("reason").isNull() | (F.col("reason") == "tombstone"))
+        .select("topic", "partition", "offset", _record_key_id(F.col("key")).alias("id"))
+        .dropDuplicates(RECORD_ID)
+    )
     per_key = kept.groupBy("topic", "id").agg(F.count(F.lit(1)).alias("records"))
     totals = kept.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     joined = per_key.join(totals, "topic")

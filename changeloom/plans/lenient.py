@@ -23,10 +23,11 @@ def lenient_employee_fields(records: DataFrame) -> DataFrame:
     Unlike the typed decoder this keeps records whose images have wrong field
     types: coercion, not rejection, is what is being reported.
     """
-    p = parse_changes(records.where(F.col("topic") == EMPLOYEES.topic).dropDuplicates(["partition", "offset"]))
+    p = parse_changes(records.where(F.col("topic") == EMPLOYEES.topic), keep_value=False)
     p = p.where(F.col("reason").isNull() | F.col("reason").isin("bad_op", "bad_before_image", "bad_after_image", "no_row_id", "no_log_position"))
     p = p.where(F.ltrim(F.col("after_json")).startswith("{"))
     v = image_variant(F.col("after_json"))
+    # Coerce first, then de-duplicate the slim rows.
     return p.select(
         "partition",
         "offset",
@@ -36,7 +37,7 @@ def lenient_employee_fields(records: DataFrame) -> DataFrame:
         coerce_text(v, "$.NAME").alias("name_text"),
         coerce_text(v, "$.EMAIL").alias("email_text"),
         coerce_long(v, "$.SALARY").alias("salary_long"),
-    )
+    ).dropDuplicates(["partition", "offset"])
 
 
 def lenient_key_collisions(records: DataFrame) -> DataFrame:

@@ -38,18 +38,19 @@ def shipment_versions(doc_records: DataFrame) -> DataFrame:
     Fields map by name; a field of the wrong type is null, but a record whose
     shipmentId is not a JSON integer (a string, say) does not apply.
     """
-    recs = doc_records.where((F.col("topic") == SHIPMENT_TOPIC) & F.col("value").isNotNull()).dropDuplicates(["partition", "offset"])
+    recs = doc_records.where((F.col("topic") == SHIPMENT_TOPIC) & F.col("value").isNotNull())
     doc = F.from_json(F.col("value"), SHIPMENT_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     is_object = F.ltrim(F.col("value")).startswith("{")
-    parsed = recs.select("partition", "offset", "timestamp", "value", doc.alias("d"))
-    parsed = parsed.where(is_object & F.col("d").isNotNull() & F.col("d.shipmentId").isNotNull())
+    parsed = recs.select("partition", "offset", "timestamp", F.explode(F.array(F.when(is_object, doc))).alias("d"))
+    parsed = parsed.where(F.col("d").isNotNull() & F.col("d.shipmentId").isNotNull())
+    # Decode first, then de-duplicate the typed rows (not the raw text).
     return parsed.select(
         "partition",
         "offset",
         "timestamp",
         *[F.col(f"d.{c}").alias(c) for c in SHIPMENT_COLUMNS if c != "updatedAt"],
         epoch_ms_to_ts(F.col("d.updatedAt")).alias("updatedAt"),
-    )
+    ).dropDuplicates(["partition", "offset"])
 
 
 def decode_shipment_documents(doc_records: DataFrame) -> DataFrame:
