@@ -573,3 +573,50 @@ SELECT employeeId, name, salary, department, location, _op FROM (
   SELECT *, row_number() OVER (PARTITION BY employeeId ORDER BY seq DESC, "offset" DESC, "partition" DESC) AS rn FROM events
 ) WHERE rn = 1 AND _op <> 'd'
 """
+
+SHIPMENTS_WITH_ORDERS = f"""
+WITH {decoded_changes_cte("topic = 'oracle.APPUSER.ORDERS'")},
+ship AS ({DECODE_SHIPMENT_DOCUMENTS.replace('SELECT DISTINCT "partition", "offset",', 'SELECT DISTINCT "partition", "offset", "timestamp",', 1)}),
+ord AS (SELECT id, "timestamp", "offset", "partition", {_txt('a', 'STATUS')} AS orderStatus, {_num('a', 'CUSTOMER_ID')} AS customerId,
+               {_num('a', 'PRODUCT_ID')} AS productId, {_num('a', 'AMOUNT', 'DOUBLE')} AS amount
+        FROM changes WHERE json_type(a) = 'OBJECT'),
+j AS (
+  SELECT s.*, o.orderStatus, o.customerId, o.productId, o.amount,
+         row_number() OVER (PARTITION BY s."partition", s."offset" ORDER BY o."timestamp" DESC, o."offset" DESC, o."partition" DESC) AS rn
+  FROM ship s JOIN ord o ON o.id = s.orderId AND o."timestamp" <= s."timestamp"
+),
+l AS (SELECT *, row_number() OVER (PARTITION BY shipmentId ORDER BY updatedAt DESC NULLS LAST, "offset" DESC, "partition" DESC) AS rn2
+      FROM j WHERE rn = 1)
+SELECT shipmentId, orderId, status, carrier, city, updatedAt, orderStatus, customerId, productId, amount FROM l WHERE rn2 = 1
+"""
+
+APPLY_EXPORT_CHANGES_TO_REPLICA = f"""
+WITH d AS ({SNAPSHOT_DIFF_EXPORTS}),
+merged AS (
+  SELECT r.emp_id, r.name, r.dept_id, r.salary, r.email FROM emp_replica r WHERE r.emp_id NOT IN (SELECT emp_id FROM d)
+  UNION ALL
+  SELECT emp_id, after.name, after.dept_id, after.salary, after.email FROM d WHERE op IN ('c', 'u')
+)
+SELECT '{{"ID": ' || CAST(emp_id AS VARCHAR) || '}}' AS doc_id, emp_id, name, dept_id, salary, email FROM merged
+"""
+
+DOCUMENT_IDS = f"""
+WITH {decoded_changes_cte("topic IN ('oracle.APPUSER.EMPLOYEES', 'oracle.APPUSER.PRODUCTS')")},
+k AS (SELECT DISTINCT c.topic, c."partition", c."offset", r.key FROM changes c JOIN _raw r USING (topic, "partition", "offset")),
+mirror AS (
+  SELECT s.collection, CAST(trunc(CAST(json_extract(k.key::JSON, '$.payload.' || s.id_fields[1]) AS DOUBLE)) AS BIGINT) AS doc_key, k."offset"
+  FROM k JOIN sink_routes s ON s.topic = k.topic AND s.write_mode = 'mirror'
+  WHERE json_valid(k.key)
+),
+docs AS (
+  SELECT DISTINCT d.topic, d."partition", d."offset", d.value, s.collection, s.id_fields[1] AS f
+  FROM doc_records d JOIN sink_routes s ON s.topic = d.topic AND s.write_mode = 'business_key'
+  WHERE d.value IS NOT NULL AND json_valid(d.value) AND json_type(d.value::JSON) = 'OBJECT'
+),
+bk AS (
+  SELECT collection, CAST(json_extract(value::JSON, '$.' || f) AS BIGINT) AS doc_key, "offset" FROM docs
+  WHERE json_type(value::JSON, '$.' || f) IN ('BIGINT', 'UBIGINT')
+)
+SELECT collection, doc_key, count(*) AS records, max("offset") AS last_offset
+FROM (SELECT * FROM mirror WHERE doc_key IS NOT NULL UNION ALL SELECT * FROM bk) GROUP BY collection, doc_key
+"""

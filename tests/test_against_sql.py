@@ -63,6 +63,9 @@ CASES = {
     "snapshot_load_export": (exports.run_snapshot_load_export, S.SNAPSHOT_LOAD_EXPORT),
     "snapshot_then_log": (lambda s, d: changes.snapshot_then_log(_records(s, d)), S.SNAPSHOT_THEN_LOG),
     "route_to_topics": (changes.run_route_to_topics, S.ROUTE_TO_TOPICS),
+    "shipments_with_orders": (shipments.run_shipments_with_orders, S.SHIPMENTS_WITH_ORDERS),
+    "apply_export_changes_to_replica": (exports.run_apply_export_changes_to_replica, S.APPLY_EXPORT_CHANGES_TO_REPLICA),
+    "document_ids": (topics.run_document_ids, S.DOCUMENT_IDS),
     "topic_scan_from_offsets": (
         lambda s, d: topics.run_topic_scan_from_offsets(
             s, d, [EMPLOYEES.topic, DEPARTMENTS.topic], {(EMPLOYEES.topic, 0): 100, (EMPLOYEES.topic, 1): 50, (DEPARTMENTS.topic, 0): 5}
