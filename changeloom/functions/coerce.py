@@ -13,8 +13,9 @@ field stay distinguishable:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -55,3 +56,10 @@ def coerce_text(v: Column, path: str) -> Column:
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         .otherwise(F.to_json(x))
     )
+
+
+def decimals_as_double(df: DataFrame) -> DataFrame:
+    """Emit decimal columns as doubles (lossy, as a capture set to double mode does)."""
+    return df.select(
+        *[F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, T.DecimalType) else F.col(f.name) for f in df.schema.fields]
+    )

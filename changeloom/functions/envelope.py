@@ -279,3 +279,19 @@ def utc_date(epoch_ms: Column) -> Column:
 def utc_hour(epoch_ms: Column) -> Column:
     """Epoch-millisecond value truncated to its UTC hour, as a timestamp."""
     return F.timestamp_millis(F.floor(epoch_ms / F.lit(3_600_000)) * F.lit(3_600_000))
+
+
+def decode_documents(records: DataFrame, schema: T.StructType, id_field: str) -> DataFrame:
+    """Typed rows of a topic whose values are plain JSON documents (no envelope).
+
+    A record applies when its value is a JSON object whose ``id_field`` parses
+    as the declared type; other fields that do not parse are null.  Output:
+    ``topic, partition, offset, timestamp`` and the schema's fields.
+    """
+    wire = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, _S)])
+    doc = F.from_json(F.col("value"), wire, _PARSE_OPTIONS)
+    is_object = F.ltrim(F.col("value")).startswith("{")
+    parsed = _once(records.where(F.col("value").isNotNull()), F.when(is_object, doc), "_doc")
+    return parsed.where(F.col("_doc").isNotNull() & F.col(f"_doc.{id_field}").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", *[F.col(f"_doc.{f.name}").alias(f.name) for f in schema.fields]
+    )

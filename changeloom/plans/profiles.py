@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, table_changes
+from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, rejected, table_changes
 from changeloom.operators.asof import lookup_join_asof, lookup_join_static
 from changeloom.operators.latest import latest_by_key
 from changeloom.session import read_table, run_folder
-from changeloom.sinks.collections import sync_collection, upsert, read_collection, write_table
+from changeloom.sinks.collections import read_collection, sync_collection, upsert, write_table
 from changeloom.sources.topics import read_records
-from changeloom.functions.envelope import rejected
 
 PROFILE_COLUMNS = ["employeeId", "name", "salary", "department", "location", "_op"]
 PROFILE_TOPIC = "enriched.employee-profiles"
@@ -72,8 +71,8 @@ def employee_profiles(records: DataFrame, max_seq: int | None = None) -> DataFra
     return latest_by_key(joined, ["employeeId"])
 
 
-def employee_profiles_with_deletes(records: DataFrame) -> DataFrame:
-    """Profiles where the employee's last event (joined change or delete) decides."""
+def profile_events_with_deletes(records: DataFrame) -> DataFrame:
+    """Joined employee changes plus every employee delete (a row with ``_op`` 'd')."""
     emp = table_changes(records, EMPLOYEES)
     joined = profile_rows(join_departments(employee_facts(records), department_versions(records)))
     deletes = emp.where(F.col("op") == "d").select(
@@ -84,7 +83,12 @@ def employee_profiles_with_deletes(records: DataFrame) -> DataFrame:
         "offset",
         "partition",
     )
-    last = latest_by_key(joined.unionByName(deletes), ["employeeId"])
+    return joined.unionByName(deletes)
+
+
+def employee_profiles_with_deletes(records: DataFrame) -> DataFrame:
+    """Profiles where the employee's last event (joined change or delete) decides."""
+    last = latest_by_key(profile_events_with_deletes(records), ["employeeId"])
     return last.where(F.col("_op") != "d")
 
 
@@ -198,20 +202,10 @@ def run_employee_profiles_static(spark: SparkSession, base: str) -> DataFrame:
 
 def run_employee_profiles_with_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Profiles with deletes applied: a deleted employee's document is removed."""
-    records = read_records(spark, base)
-    emp = table_changes(records, EMPLOYEES)
-    joined = profile_rows(join_departments(employee_facts(records), department_versions(records)))
-    deletes = emp.where(F.col("op") == "d").select(
-        F.col("id").alias("employeeId"),
-        *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ["name", "salary", "department", "location"]],
-        F.lit("d").alias("_op"),
-        "seq",
-        "offset",
-        "partition",
-    )
+    events = profile_events_with_deletes(read_records(spark, base))
     out = run_folder(spark, "employee_profiles_with_deletes")
     path = f"{out}/employeeProfiles"
-    upsert(joined.unionByName(deletes), path, ["employeeId"], ["seq", "offset", "partition"], deleted=F.col("_op") == "d")
+    upsert(events, path, ["employeeId"], ["seq", "offset", "partition"], deleted=F.col("_op") == "d")
     return read_collection(spark, path, ["employeeId"]).select(*PROFILE_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.envelope import ORDERS, epoch_ms_to_ts, table_changes
+from changeloom.functions.envelope import ORDERS, decode_documents, epoch_ms_to_ts, table_changes
 from changeloom.operators.asof import lookup_join_asof
 from changeloom.operators.latest import latest_by_key
 from changeloom.session import run_folder
@@ -27,7 +27,6 @@ SHIPMENT_TYPE = T.StructType(
         T.StructField("weightKg", T.DoubleType()),
         T.StructField("updatedAt", T.LongType()),
         T.StructField("note", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
@@ -38,18 +37,14 @@ def shipment_versions(doc_records: DataFrame) -> DataFrame:
     Fields map by name; a field of the wrong type is null, but a record whose
     shipmentId is not a JSON integer (a string, say) does not apply.
     """
-    recs = doc_records.where((F.col("topic") == SHIPMENT_TOPIC) & F.col("value").isNotNull())
-    doc = F.from_json(F.col("value"), SHIPMENT_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    is_object = F.ltrim(F.col("value")).startswith("{")
-    parsed = recs.select("partition", "offset", "timestamp", F.explode(F.array(F.when(is_object, doc))).alias("d"))
-    parsed = parsed.where(F.col("d").isNotNull() & F.col("d.shipmentId").isNotNull())
+    docs = decode_documents(doc_records.where(F.col("topic") == SHIPMENT_TOPIC), SHIPMENT_TYPE, "shipmentId")
     # Decode first, then de-duplicate the typed rows (not the raw text).
-    return parsed.select(
+    return docs.select(
         "partition",
         "offset",
         "timestamp",
-        *[F.col(f"d.{c}").alias(c) for c in SHIPMENT_COLUMNS if c != "updatedAt"],
-        epoch_ms_to_ts(F.col("d.updatedAt")).alias("updatedAt"),
+        *[c for c in SHIPMENT_COLUMNS if c != "updatedAt"],
+        epoch_ms_to_ts(F.col("updatedAt")).alias("updatedAt"),
     ).dropDuplicates(["partition", "offset"])
 
 
@@ -109,7 +104,8 @@ WITH_ORDERS_COLUMNS = ["shipmentId", "orderId", "status", "carrier", "city", "up
 def quarantined_shipments(doc_records: DataFrame) -> DataFrame:
     """Non-null shipment records that do not apply, with a reason."""
     recs = doc_records.where((F.col("topic") == SHIPMENT_TOPIC) & F.col("value").isNotNull()).dropDuplicates(["partition", "offset"])
-    doc = F.from_json(F.col("value"), SHIPMENT_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    wire = T.StructType(list(SHIPMENT_TYPE.fields) + [T.StructField("_corrupt", T.StringType())])
+    doc = F.from_json(F.col("value"), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     p = recs.select("topic", "partition", "offset", "value", doc.alias("d"))
     reason = (
         F.when(~F.ltrim(F.col("value")).startswith("{") | F.col("d").isNull(), F.lit("not_json_object"))

@@ -33,12 +33,15 @@ def write_batch(docs: DataFrame, path: str, batch_id: int = 0, partition_by: Seq
     writer.parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
 
 
-def read_collection(spark: SparkSession, path: str, keys: Sequence[str], keep_markers: bool = False) -> DataFrame:
-    """Current documents: the latest row per key over all batches, deletes hidden."""
+def read_collection(spark: SparkSession, path: str, keys: Sequence[str], keep_markers: bool = False) -> DataFrame | None:
+    """Current documents: the latest row per key over all batches, deletes hidden.
+
+    ``None`` when nothing has been written at ``path`` yet.
+    """
     try:
         rows = spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException:
-        return None  # type: ignore[return-value]
+        return None
     rows = rows.drop("batch")
     current = latest_by_key(rows, keys, order_by=[ORDER_COL])
     if keep_markers:

@@ -35,6 +35,7 @@ from changeloom.functions.envelope import (
     TABLES,
     TableSpec,
     decoded,
+    epoch_ms_to_ts,
     rejected,
     table_changes,
     utc_hour,
@@ -45,7 +46,6 @@ from changeloom.plans.mirrors import image_columns
 from changeloom.plans.orders import ORDER_DOC_COLUMNS
 from changeloom.plans.profiles import PROFILE_COLUMNS, department_versions, employee_facts, profile_rows
 from changeloom.plans.shipments import SHIPMENT_COLUMNS, shipment_versions
-from changeloom.functions.envelope import epoch_ms_to_ts
 from changeloom.sinks.collections import read_collection, upsert, write_batch
 from changeloom.sources.topics import RECORD_ID
 
