@@ -39,7 +39,7 @@ def read_collection(spark: SparkSession, path: str, keys: Sequence[str], keep_ma
     ``None`` when nothing has been written at ``path`` yet.
     """
     try:
-        rows = spark.read.option("mergeSchema", "true").parquet(path)
+        rows = spark.read.parquet(path)
     except AnalysisException:
         return None
     rows = rows.drop("batch")

@@ -99,7 +99,7 @@ def _stored_before(spark: SparkSession, path: str, batch_id: int, only_previous:
     With ``only_previous`` just the rows of batch ``batch_id - 1``.
     """
     try:
-        rows = spark.read.option("mergeSchema", "true").parquet(path)
+        rows = spark.read.parquet(path)
     except AnalysisException:
         return None
     cond = (F.col("batch") == batch_id - 1) if only_previous else (F.col("batch") < batch_id)
