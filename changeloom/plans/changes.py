@@ -8,6 +8,7 @@ task in the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,10 @@ def decode_all_changes(records: DataFrame) -> DataFrame:
     Images stay JSON objects (``before``/``after``) so tables with different
     columns share one change table; fields absent from an image stay absent.
     """
-    ch = distinct_changes(records)
+    return _change_table(distinct_changes(records))
+
+
+def _change_table(ch: DataFrame) -> DataFrame:
     return ch.select(
         "topic",
         "partition",
@@ -269,11 +273,24 @@ def schema_history(records: DataFrame) -> DataFrame:
 
 
 def run_decode_all_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Decode all table topics, quarantine rejects, write the change table by table."""
+    """Decode all table topics once; write the quarantine and the change table by table.
+
+    The parsed records are kept (memory, spilling to disk) only while the two
+    tables are written, with the raw text kept for rejects alone.
+    """
     records = read_records(spark, base)
     out = run_folder(spark, "decode_all_changes")
-    write_table(quarantine(records), f"{out}/quarantine")
-    return write_table(decode_all_changes(records), f"{out}/changes", partition_by=["tbl"])
+    parsed = parse_changes(table_records(records)).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = parsed.where(F.col("reason") != "tombstone").select("topic", "partition", "offset", "value", "reason")
+        write_table(rejects.dropDuplicates(RECORD_ID), f"{out}/quarantine")
+        good = parsed.where(F.col("reason").isNull()).dropDuplicates(RECORD_ID)
+        changes = write_table(_change_table(good), f"{out}/changes", partition_by=["tbl"])
+    finally:
+        parsed.unpersist()
+    return changes
 
 
 def run_quarantine_malformed(spark: SparkSession, base: str) -> DataFrame:
