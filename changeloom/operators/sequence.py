@@ -47,3 +47,40 @@ def previous_in_log_order(df: DataFrame, key: str, value: str, buckets: int | No
         F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"),
     )
     return out.where(~F.col("_seed")).select("_row.*", F.col("_prev").alias(f"prev_{value}"), "has_prev")
+
+
+def number_in_log_order(df: DataFrame, key: str, buckets: int | None = None, width: int | None = None) -> DataFrame:
+    """Add ``version`` (1, 2, ... per key in log order) and ``next_seq`` (seq of the next row, or null).
+
+    The window runs per (key, seq range).  Each row's version adds the number
+    of rows in earlier ranges of its key, and the last row of a range takes
+    ``next_seq`` from the first row of the next non-empty range; both come
+    from a per-key list with one entry per range.
+    """
+    spark = df.sparkSession
+    if width is None:
+        if buckets is None:
+            buckets = max(64, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        width = seq_bucket_width(df, buckets)
+    cols = df.columns
+    b = F.floor(F.col("seq") / F.lit(width))
+    rows = df.select(F.col(key).alias("_k"), b.alias("_b"), *_ORDER, F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    w = Window.partitionBy("_k", "_b").orderBy(*_ORDER)
+    in_range = rows.select(
+        "_k",
+        "_b",
+        "_row",
+        F.row_number().over(w).alias("_n"),
+        F.lead("seq").over(w).alias("_next"),
+    )
+    per_range = rows.groupBy("_k", "_b").agg(
+        F.count(F.lit(1)).alias("_count"), F.min(F.struct(*_ORDER)).getField("seq").alias("_first_seq")
+    )
+    lists = per_range.groupBy("_k").agg(F.array_sort(F.collect_list(F.struct("_b", "_count", "_first_seq"))).alias("_ranges"))
+    before = F.aggregate(F.filter("_ranges", lambda r: r["_b"] < F.col("_b")), F.lit(0).cast("bigint"), lambda acc, r: acc + r["_count"])
+    after = F.try_element_at(F.filter("_ranges", lambda r: r["_b"] > F.col("_b")), F.lit(1))
+    return in_range.join(lists, "_k", "left").select(
+        "_row.*",
+        (F.col("_n") + before).cast("int").alias("version"),
+        F.coalesce(F.col("_next"), after["_first_seq"]).alias("next_seq"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.envelope import (
@@ -26,6 +26,7 @@ from changeloom.functions.envelope import (
     utc_date,
 )
 from changeloom.operators.latest import apply_changes, latest_by_key
+from changeloom.operators.sequence import number_in_log_order
 from changeloom.session import run_folder
 from changeloom.sinks.collections import read_collection, upsert, write_table
 from changeloom.sources.topics import RECORD_ID, read_records
@@ -76,15 +77,15 @@ def employee_history(records: DataFrame) -> DataFrame:
     ch = table_changes(records, EMPLOYEES)
     # Events with equal (key, seq) are one event: keep the highest offset.
     ev = latest_by_key(ch.select("id", "seq", "op", "after", "source_ts_ms", "offset", "partition"), ["id", "seq"], ["offset", "partition"])
-    w = Window.partitionBy("id").orderBy("seq", "offset", "partition")
-    nxt = F.lead("seq").over(w)
-    hist = ev.select(
+    # Numbered per (id, seq range), so a row with a very long history is not one task.
+    numbered = number_in_log_order(ev, "id")
+    hist = numbered.select(
         "id",
-        F.row_number().over(w).cast("int").alias("version"),
+        "version",
         "op",
         "after",
         F.col("seq").alias("valid_from_seq"),
-        nxt.alias("valid_to_seq"),
+        F.col("next_seq").alias("valid_to_seq"),
         epoch_ms_to_ts(F.col("source_ts_ms")).alias("valid_from"),
     )
     return hist.where(F.col("after").isNotNull()).select(

@@ -83,3 +83,19 @@ def test_latest_by_key_and_mirror_semantics(spark):
     assert live == {2: "again"}
     last = {r["id"]: r["op"] for r in latest_by_key(df, ["id"]).collect()}
     assert last == {1: "d", 2: "c"}
+
+
+def test_numbering_matches_brute_force(spark):
+    from changeloom.operators.sequence import number_in_log_order
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.randint(0, 40), off, 0) for off in range(250)]
+    df = spark.createDataFrame(rows, "id long, seq long, offset long, partition int")
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2], r[3]))
+        for i, r in enumerate(mine):
+            expected[r[2]] = (i + 1, mine[i + 1][1] if i + 1 < len(mine) else None)
+    for width in (1, 6, 10_000):
+        got = {r["offset"]: (r["version"], r["next_seq"]) for r in number_in_log_order(df, "id", width=width).collect()}
+        assert got == expected
