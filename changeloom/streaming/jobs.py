@@ -237,28 +237,38 @@ def read_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Enrichment with lookup state
 
 
-def _lookup_state(spark: SparkSession, path: str, batch_id: int, key: str, dim_col: str) -> DataFrame | None:
+def _lookup_state(spark: SparkSession, path: str, batch_id: int, key: str, dim_col: str, every_version: bool) -> DataFrame | None:
     prior = _stored_before(spark, path, batch_id)
     if prior is None:
         return None
+    if every_version:
+        return prior.select(key, *LOG, dim_col)
     return latest_by_key(prior, [key], LOG).select(key, *LOG, dim_col)
 
 
-def _with_state(spark: SparkSession, versions: DataFrame, path: str, batch_id: int, key: str, dim_col: str) -> DataFrame:
-    """Versions of this batch plus the stored latest version per key from earlier batches."""
-    prior = _lookup_state(spark, path, batch_id, key, dim_col)
+def _with_state(
+    spark: SparkSession, versions: DataFrame, path: str, batch_id: int, key: str, dim_col: str, every_version: bool = False
+) -> DataFrame:
+    """Versions of this batch plus the stored versions from earlier batches.
+
+    In log-order delivery only the latest stored version per key can apply.
+    When records arrive out of log order, a later fact may need an older
+    version, so ``every_version`` keeps them all.
+    """
+    prior = _lookup_state(spark, path, batch_id, key, dim_col, every_version)
     return versions if prior is None else versions.unionByName(prior)
 
 
-def _store_versions(versions: DataFrame, path: str, batch_id: int, key: str) -> None:
-    write_batch(latest_by_key(versions, [key], LOG), path, batch_id)
+def _store_versions(versions: DataFrame, path: str, batch_id: int, key: str, every_version: bool = False) -> None:
+    write_batch(versions if every_version else latest_by_key(versions, [key], LOG), path, batch_id)
 
 
 def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = False) -> Callable[[DataFrame, int], None]:
     """Enrich one batch of employee changes with the department state, upsert profiles.
 
-    With ``retry_unmatched``, employee changes that found no department are
-    kept in a pending table and joined again in later batches, so a
+    With ``retry_unmatched`` (records arriving out of log order), every
+    department version is kept, and employee changes that found no department
+    wait in a pending table and are joined again in later batches, so a
     department version that arrives after its employees still applies.
     """
     dept_path = f"{folder}/state/departments"
@@ -268,7 +278,7 @@ def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = Fa
         recs = batch.where(F.col("topic").isin(EMPLOYEES.topic, DEPARTMENTS.topic))
         write_batch(rejected(recs), f"{folder}/quarantine", batch_id)
         versions = department_versions(recs)
-        dims = _with_state(spark, versions, dept_path, batch_id, "ID", "dept")
+        dims = _with_state(spark, versions, dept_path, batch_id, "ID", "dept", every_version=retry_unmatched)
         emp = employee_facts(recs).where(F.col("after.DEPT_ID").isNotNull())
         if retry_unmatched and batch_id > 0:
             # The previous batch's pending table carries every change still unmatched.
@@ -280,7 +290,7 @@ def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = Fa
             write_batch(joined.where(F.col("dept").isNull()).drop("dept"), pending_path, batch_id)
             joined = joined.where(F.col("dept").isNotNull())
         upsert(profile_rows(joined), f"{folder}/employeeProfiles", ["employeeId"], LOG, batch_id=batch_id)
-        _store_versions(versions, dept_path, batch_id, "ID")
+        _store_versions(versions, dept_path, batch_id, "ID", every_version=retry_unmatched)
 
     return _persisted(fn)
 
