@@ -97,15 +97,18 @@ def tombstone_audit(spark: SparkSession, records: DataFrame) -> DataFrame:
         "topic", "partition", F.col("offset").alias("t_offset"), _record_key_id(F.col("key")).alias("tid")
     ).where(F.col("tid").isNotNull())
     dels = decoded(recs).where(F.col("op") == "d").select("topic", "partition", "offset", "id")
-    orphan_d = dels.join(
-        tomb,
-        (dels["topic"] == tomb["topic"]) & (dels["partition"] == tomb["partition"]) & (dels["id"] == tomb["tid"]) & (tomb["t_offset"] > dels["offset"]),
-        "left_anti",
+    # A delete is orphaned when no tombstone of its key follows it: its offset
+    # is above the key's last tombstone.  A tombstone is orphaned when no
+    # delete of its key precedes it: its offset is below the key's first
+    # delete.  Per-key extremes keep this linear however many changes a key has.
+    key = ["topic", "partition", "id"]
+    last_tomb = tomb.groupBy("topic", "partition", F.col("tid").alias("id")).agg(F.max("t_offset").alias("_last_tomb"))
+    first_del = dels.groupBy(*key).agg(F.min("offset").alias("_first_del"))
+    orphan_d = dels.join(last_tomb, key, "left").where(
+        F.col("_last_tomb").isNull() | (F.col("_last_tomb") < F.col("offset"))
     )
-    orphan_t = tomb.join(
-        dels,
-        (dels["topic"] == tomb["topic"]) & (dels["partition"] == tomb["partition"]) & (dels["id"] == tomb["tid"]) & (tomb["t_offset"] > dels["offset"]),
-        "left_anti",
+    orphan_t = tomb.withColumnRenamed("tid", "id").join(first_del, key, "left").where(
+        F.col("_first_del").isNull() | (F.col("_first_del") > F.col("t_offset"))
     )
     topics = spark.createDataFrame([(t,) for t in TABLE_TOPICS], "topic string")
 
