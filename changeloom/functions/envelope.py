@@ -229,10 +229,13 @@ def decoded(records: DataFrame, keep_value: bool = False) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """Non-null records that cannot be decoded, with their reason."""
-    return (
-        parse_changes(records)
-        .where(F.col("reason").isNotNull() & (F.col("reason") != "tombstone"))
-        .select("topic", "partition", "offset", "value", "reason")
+    return rejects(parse_changes(records))
+
+
+def rejects(parsed: DataFrame) -> DataFrame:
+    """The rejected records of a ``parse_changes`` result (tombstones are not rejects)."""
+    return parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "tombstone")).select(
+        "topic", "partition", "offset", "value", "reason"
     )
 
 
@@ -267,6 +270,16 @@ def table_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     return typed_changes(decoded(records.where(F.col("topic") == spec.topic)), spec)
 
 
+def parsed_table_changes(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed changes of one table taken from a ``parse_changes`` result.
+
+    Lets a job parse its records once and cut several tables and its rejects
+    from the same parsed rows.
+    """
+    ok = parsed.where((F.col("topic") == spec.topic) & F.col("reason").isNull()).drop("reason")
+    return typed_changes(ok, spec)
+
+
 def epoch_ms_to_ts(col: Column) -> Column:
     return F.timestamp_millis(col)
 

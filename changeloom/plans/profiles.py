@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, rejected, table_changes
+from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, parsed_table_changes, rejected, table_changes
 from changeloom.operators.asof import lookup_join_asof, lookup_join_static
 from changeloom.operators.latest import latest_by_key
 from changeloom.session import read_table, run_folder
@@ -22,15 +22,21 @@ PROFILE_COLUMNS = ["employeeId", "name", "salary", "department", "location", "_o
 PROFILE_TOPIC = "enriched.employee-profiles"
 
 
-def employee_facts(records: DataFrame) -> DataFrame:
-    """Employee changes with an after image: ``id, seq, offset, partition, op, after``."""
-    emp = table_changes(records, EMPLOYEES)
+def employee_facts(records: DataFrame, parsed: bool = False) -> DataFrame:
+    """Employee changes with an after image: ``id, seq, offset, partition, op, after``.
+
+    With ``parsed`` the input is already a ``parse_changes`` result.
+    """
+    emp = parsed_table_changes(records, EMPLOYEES) if parsed else table_changes(records, EMPLOYEES)
     return emp.where(F.col("after").isNotNull()).select("id", "seq", "offset", "partition", "op", "ts_ms", "after")
 
 
-def department_versions(records: DataFrame) -> DataFrame:
-    """Every department version (after images only; deletes are not versions)."""
-    dept = table_changes(records, DEPARTMENTS)
+def department_versions(records: DataFrame, parsed: bool = False) -> DataFrame:
+    """Every department version (after images only; deletes are not versions).
+
+    With ``parsed`` the input is already a ``parse_changes`` result.
+    """
+    dept = parsed_table_changes(records, DEPARTMENTS) if parsed else table_changes(records, DEPARTMENTS)
     return dept.where(F.col("after").isNotNull()).select(
         F.col("id").alias("ID"),
         "seq",

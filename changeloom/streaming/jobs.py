@@ -36,8 +36,10 @@ from changeloom.functions.envelope import (
     TableSpec,
     decoded,
     epoch_ms_to_ts,
+    parse_changes,
+    parsed_table_changes,
     rejected,
-    table_changes,
+    rejects,
     utc_hour,
 )
 from changeloom.operators.asof import lookup_join_asof
@@ -93,6 +95,24 @@ def _persisted(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int
     return wrapped
 
 
+def _parsed_once(fn: Callable[[DataFrame, int], None], topics: list[str]) -> Callable[[DataFrame, int], None]:
+    """Parse the micro-batch's records of ``topics`` once and cache them while ``fn`` reads them.
+
+    ``fn`` receives the ``parse_changes`` result and cuts its rejects and its
+    tables from it, so each record value is decoded once per batch however
+    many outputs the batch writes.
+    """
+
+    def wrapped(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_changes(batch.where(F.col("topic").isin(*topics))).persist()
+        try:
+            fn(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return wrapped
+
+
 def _stored_before(spark: SparkSession, path: str, batch_id: int, only_previous: bool = False) -> DataFrame | None:
     """Rows of a per-batch collection written by batches before ``batch_id``.
 
@@ -112,14 +132,13 @@ def _stored_before(spark: SparkSession, path: str, batch_id: int, only_previous:
 def mirror_batches(spec: TableSpec, folder: str) -> Callable[[DataFrame, int], None]:
     """Apply one batch of a table's changes to its mirror; quarantine the rejects."""
 
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.where(F.col("topic") == spec.topic)
-        write_batch(rejected(recs), f"{folder}/quarantine", batch_id)
-        ch = table_changes(recs, spec)
+    def fn(parsed: DataFrame, batch_id: int) -> None:
+        write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
+        ch = parsed_table_changes(parsed, spec)
         docs = ch.select(F.col("id").alias("_key"), *image_columns(spec), "op", *LOG)
         upsert(docs, f"{folder}/{spec.table.lower()}", ["_key"], LOG, deleted=F.col("op") == "d", batch_id=batch_id)
 
-    return _persisted(fn)
+    return _parsed_once(fn, [spec.topic])
 
 
 def read_mirror(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -136,15 +155,15 @@ def routes_batches(routes: list[dict], folder: str) -> Callable[[DataFrame, int]
     mirror_routes = [(r, next(s for s in TABLES.values() if s.topic == r["topic"])) for r in routes
                      if r["write_mode"] == "mirror" and any(s.topic == r["topic"] for s in TABLES.values())]
 
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rejected(batch.where(F.col("topic").isin(*TABLE_TOPICS))), f"{folder}/quarantine", batch_id)
+    def fn(parsed: DataFrame, batch_id: int) -> None:
+        write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
         for route, spec in mirror_routes:
-            ch = decoded(batch.where(F.col("topic") == route["topic"]))
+            ch = parsed.where((F.col("topic") == route["topic"]) & F.col("reason").isNull())
             docs = ch.select("id", F.col("after_json").alias("doc"), "op", *LOG)
             path = f"{folder}/{route['target_db']}/{route['collection']}"
             upsert(docs, path, ["id"], LOG, deleted=F.col("op") == "d", batch_id=batch_id)
 
-    return _persisted(fn)
+    return _parsed_once(fn, TABLE_TOPICS)
 
 
 def read_routes_collections(spark: SparkSession, routes: list[dict], folder: str) -> DataFrame:
@@ -178,8 +197,8 @@ def read_shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_quarantine(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Append rejects to the quarantine table (the file sink commits each batch exactly once)."""
-    rejects = rejected(stream.where(F.col("topic").isin(*TABLE_TOPICS)))
-    writer = rejects.writeStream.format("parquet").option("path", f"{folder}/quarantine").option(
+    bad = rejected(stream.where(F.col("topic").isin(*TABLE_TOPICS)))
+    writer = bad.writeStream.format("parquet").option("path", f"{folder}/quarantine").option(
         "checkpointLocation", f"{folder}/_checkpoint"
     ).outputMode("append")
     if available_now:
@@ -274,12 +293,11 @@ def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = Fa
     dept_path = f"{folder}/state/departments"
     pending_path = f"{folder}/state/pending"
 
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.where(F.col("topic").isin(EMPLOYEES.topic, DEPARTMENTS.topic))
-        write_batch(rejected(recs), f"{folder}/quarantine", batch_id)
-        versions = department_versions(recs)
+    def fn(parsed: DataFrame, batch_id: int) -> None:
+        write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
+        versions = department_versions(parsed, parsed=True)
         dims = _with_state(spark, versions, dept_path, batch_id, "ID", "dept", every_version=retry_unmatched)
-        emp = employee_facts(recs).where(F.col("after.DEPT_ID").isNotNull())
+        emp = employee_facts(parsed, parsed=True).where(F.col("after.DEPT_ID").isNotNull())
         if retry_unmatched and batch_id > 0:
             # The previous batch's pending table carries every change still unmatched.
             earlier = _stored_before(spark, pending_path, batch_id, only_previous=True)
@@ -292,15 +310,15 @@ def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = Fa
         upsert(profile_rows(joined), f"{folder}/employeeProfiles", ["employeeId"], LOG, batch_id=batch_id)
         _store_versions(versions, dept_path, batch_id, "ID", every_version=retry_unmatched)
 
-    return _persisted(fn)
+    return _parsed_once(fn, [EMPLOYEES.topic, DEPARTMENTS.topic])
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_collection(spark, f"{folder}/employeeProfiles", ["employeeId"]).select(*PROFILE_COLUMNS)
 
 
-def _versions(recs: DataFrame, spec: TableSpec, fields: list[str], name: str) -> DataFrame:
-    ch = table_changes(recs, spec).where(F.col("after").isNotNull())
+def _versions(parsed: DataFrame, spec: TableSpec, fields: list[str], name: str) -> DataFrame:
+    ch = parsed_table_changes(parsed, spec).where(F.col("after").isNotNull())
     return ch.select(F.col("id").alias("ID"), *LOG, F.struct(*[F.col(f"after.{f}").alias(f) for f in fields]).alias(name))
 
 
@@ -309,12 +327,11 @@ def order_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int]
     cust_path = f"{folder}/state/customers"
     prod_path = f"{folder}/state/products"
 
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.where(F.col("topic").isin(ORDERS.topic, CUSTOMERS.topic, PRODUCTS.topic))
-        write_batch(rejected(recs), f"{folder}/quarantine", batch_id)
-        cust = _versions(recs, CUSTOMERS, ["ID", "NAME", "SEGMENT"], "cust")
-        prod = _versions(recs, PRODUCTS, ["ID", "NAME", "PRICE"], "prod")
-        orders = table_changes(recs, ORDERS).where(F.col("after").isNotNull()).select("id", *LOG, "op", "after")
+    def fn(parsed: DataFrame, batch_id: int) -> None:
+        write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
+        cust = _versions(parsed, CUSTOMERS, ["ID", "NAME", "SEGMENT"], "cust")
+        prod = _versions(parsed, PRODUCTS, ["ID", "NAME", "PRICE"], "prod")
+        orders = parsed_table_changes(parsed, ORDERS).where(F.col("after").isNotNull()).select("id", *LOG, "op", "after")
         with_cust = lookup_join_asof(orders, _with_state(spark, cust, cust_path, batch_id, "ID", "cust"), F.col("after.CUSTOMER_ID"), dim_col="cust")
         both = lookup_join_asof(with_cust, _with_state(spark, prod, prod_path, batch_id, "ID", "prod"), F.col("after.PRODUCT_ID"), dim_col="prod")
         docs = both.select(
@@ -336,7 +353,7 @@ def order_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int]
         _store_versions(cust, cust_path, batch_id, "ID")
         _store_versions(prod, prod_path, batch_id, "ID")
 
-    return _persisted(fn)
+    return _parsed_once(fn, [ORDERS.topic, CUSTOMERS.topic, PRODUCTS.topic])
 
 
 def read_orders(spark: SparkSession, folder: str) -> DataFrame:
