@@ -1,10 +1,14 @@
 """Decoding of change envelopes, including values that must be set aside."""
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import EMPLOYEES, parse_changes, table_changes
+from conftest import normalize
+
+from changeloom.functions.envelope import EMPLOYEES, TABLES, parse_changes, parsed_table_changes, rejected, rejects, table_changes
+from changeloom.sources.topics import read_records
 
 TOPIC = EMPLOYEES.topic
 
@@ -70,3 +74,15 @@ def test_decode_keeps_redeliveries_at_other_offsets(spark):
     v = envelope("c", after={"ID": 1.0, "NAME": "a"})
     df = records(spark, [v, v])
     assert table_changes(df, EMPLOYEES).where(F.col("id") == 1).count() == 2
+
+
+def test_one_parse_gives_the_same_tables_and_rejects(spark, odd_dir):
+    recs = read_records(spark, odd_dir)
+    parsed = parse_changes(recs)
+
+    def rows(df):
+        return Counter(normalize(r) for r in df.collect())
+
+    assert rows(rejects(parsed)) == rows(rejected(recs))
+    for spec in TABLES.values():
+        assert rows(parsed_table_changes(parsed, spec)) == rows(table_changes(recs, spec))
