@@ -9,11 +9,12 @@ every row carries its log order and delete marker, replays and duplicates
 cannot change what readers see.
 
 Lookup state for the enrichment streams (the latest department, customer or
-product version per id) is itself a collection written per batch.  Batch ``N``
-joins its facts against the versions stored by batches before ``N`` plus the
-versions in the batch, with the same seq-range as-of join as the batch jobs,
-so the state survives restarts, schema changes (it is stored by column name)
-and hot keys.
+product version per id) is itself a collection written per batch, with a
+compacted latest-per-key snapshot every few batches.  Batch ``N`` joins its
+facts against the versions stored by batches before ``N`` (the last snapshot
+and the batches after it) plus the versions in the batch, with the same
+seq-range as-of join as the batch jobs, so the state survives restarts, schema
+changes (it is stored by column name) and hot keys.
 """
 
 from __future__ import annotations
@@ -256,17 +257,58 @@ def read_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Enrichment with lookup state
 
 
-def _lookup_state(spark: SparkSession, path: str, batch_id: int, key: str, dim_col: str, every_version: bool) -> DataFrame | None:
-    prior = _stored_before(spark, path, batch_id)
-    if prior is None:
-        return None
+COMPACT_EVERY = 8
+
+
+def _snapshot_path(path: str) -> str:
+    return f"{path.rstrip('/')}_latest"
+
+
+def _last_snapshot(batch_id: int, compact_every: int) -> int:
+    """Id of the latest batch before ``batch_id`` that wrote a state snapshot."""
+    return ((batch_id - 1) // compact_every) * compact_every
+
+
+def _lookup_state(
+    spark: SparkSession, path: str, batch_id: int, key: str, dim_col: str, every_version: bool, compact_every: int = COMPACT_EVERY
+) -> DataFrame | None:
+    """Lookup versions stored by batches before ``batch_id``.
+
+    In latest-only mode every ``compact_every``-th batch also writes a snapshot
+    of the latest version per key, so a batch reads the last snapshot and the
+    few batch folders after it, not the whole history.
+    """
     if every_version:
-        return prior.select(key, *LOG, dim_col)
+        prior = _stored_before(spark, path, batch_id)
+        return None if prior is None else prior.select(key, *LOG, dim_col)
+    if batch_id == 0:
+        return None
+    snap = _last_snapshot(batch_id, compact_every)
+    parts = []
+    try:
+        parts.append(spark.read.parquet(f"{_snapshot_path(path)}/batch={snap}").select(key, *LOG, dim_col))
+    except AnalysisException:
+        pass
+    try:
+        recent = spark.read.parquet(path).where((F.col("batch") > snap) & (F.col("batch") < batch_id))
+        parts.append(recent.select(key, *LOG, dim_col))
+    except AnalysisException:
+        pass
+    if not parts:
+        return None
+    prior = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return latest_by_key(prior, [key], LOG).select(key, *LOG, dim_col)
 
 
 def _with_state(
-    spark: SparkSession, versions: DataFrame, path: str, batch_id: int, key: str, dim_col: str, every_version: bool = False
+    spark: SparkSession,
+    versions: DataFrame,
+    path: str,
+    batch_id: int,
+    key: str,
+    dim_col: str,
+    every_version: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Versions of this batch plus the stored versions from earlier batches.
 
@@ -274,15 +316,35 @@ def _with_state(
     When records arrive out of log order, a later fact may need an older
     version, so ``every_version`` keeps them all.
     """
-    prior = _lookup_state(spark, path, batch_id, key, dim_col, every_version)
+    prior = _lookup_state(spark, path, batch_id, key, dim_col, every_version, compact_every)
     return versions if prior is None else versions.unionByName(prior)
 
 
-def _store_versions(versions: DataFrame, path: str, batch_id: int, key: str, every_version: bool = False) -> None:
-    write_batch(versions if every_version else latest_by_key(versions, [key], LOG), path, batch_id)
+def _store_versions(
+    versions: DataFrame,
+    path: str,
+    batch_id: int,
+    key: str,
+    every_version: bool = False,
+    state: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Store the batch's lookup versions; on snapshot batches also the latest state.
+
+    ``state`` is this batch's versions together with the earlier state (what
+    ``_with_state`` returned); its latest row per key is the snapshot.
+    """
+    if every_version:
+        write_batch(versions, path, batch_id)
+        return
+    write_batch(latest_by_key(versions, [key], LOG), path, batch_id)
+    if batch_id % compact_every == 0:
+        write_batch(latest_by_key(versions if state is None else state, [key], LOG), _snapshot_path(path), batch_id)
 
 
-def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = False) -> Callable[[DataFrame, int], None]:
+def profile_batches(
+    spark: SparkSession, folder: str, retry_unmatched: bool = False, compact_every: int = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
     """Enrich one batch of employee changes with the department state, upsert profiles.
 
     With ``retry_unmatched`` (records arriving out of log order), every
@@ -296,7 +358,7 @@ def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = Fa
     def fn(parsed: DataFrame, batch_id: int) -> None:
         write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
         versions = department_versions(parsed, parsed=True)
-        dims = _with_state(spark, versions, dept_path, batch_id, "ID", "dept", every_version=retry_unmatched)
+        dims = _with_state(spark, versions, dept_path, batch_id, "ID", "dept", retry_unmatched, compact_every)
         emp = employee_facts(parsed, parsed=True).where(F.col("after.DEPT_ID").isNotNull())
         if retry_unmatched and batch_id > 0:
             # The previous batch's pending table carries every change still unmatched.
@@ -308,7 +370,7 @@ def profile_batches(spark: SparkSession, folder: str, retry_unmatched: bool = Fa
             write_batch(joined.where(F.col("dept").isNull()).drop("dept"), pending_path, batch_id)
             joined = joined.where(F.col("dept").isNotNull())
         upsert(profile_rows(joined), f"{folder}/employeeProfiles", ["employeeId"], LOG, batch_id=batch_id)
-        _store_versions(versions, dept_path, batch_id, "ID", every_version=retry_unmatched)
+        _store_versions(versions, dept_path, batch_id, "ID", retry_unmatched, dims, compact_every)
 
     return _parsed_once(fn, [EMPLOYEES.topic, DEPARTMENTS.topic])
 
@@ -322,7 +384,7 @@ def _versions(parsed: DataFrame, spec: TableSpec, fields: list[str], name: str)
     return ch.select(F.col("id").alias("ID"), *LOG, F.struct(*[F.col(f"after.{f}").alias(f) for f in fields]).alias(name))
 
 
-def order_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
+def order_batches(spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """Enrich one batch of order changes with customer and product state, upsert documents."""
     cust_path = f"{folder}/state/customers"
     prod_path = f"{folder}/state/products"
@@ -332,8 +394,10 @@ def order_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int]
         cust = _versions(parsed, CUSTOMERS, ["ID", "NAME", "SEGMENT"], "cust")
         prod = _versions(parsed, PRODUCTS, ["ID", "NAME", "PRICE"], "prod")
         orders = parsed_table_changes(parsed, ORDERS).where(F.col("after").isNotNull()).select("id", *LOG, "op", "after")
-        with_cust = lookup_join_asof(orders, _with_state(spark, cust, cust_path, batch_id, "ID", "cust"), F.col("after.CUSTOMER_ID"), dim_col="cust")
-        both = lookup_join_asof(with_cust, _with_state(spark, prod, prod_path, batch_id, "ID", "prod"), F.col("after.PRODUCT_ID"), dim_col="prod")
+        cust_state = _with_state(spark, cust, cust_path, batch_id, "ID", "cust", compact_every=compact_every)
+        prod_state = _with_state(spark, prod, prod_path, batch_id, "ID", "prod", compact_every=compact_every)
+        with_cust = lookup_join_asof(orders, cust_state, F.col("after.CUSTOMER_ID"), dim_col="cust")
+        both = lookup_join_asof(with_cust, prod_state, F.col("after.PRODUCT_ID"), dim_col="prod")
         docs = both.select(
             F.col("after.ID").alias("orderId"),
             F.col("after.STATUS").alias("status"),
@@ -350,8 +414,8 @@ def order_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int]
             *LOG,
         )
         upsert(docs, f"{folder}/orders", ["orderId"], LOG, batch_id=batch_id)
-        _store_versions(cust, cust_path, batch_id, "ID")
-        _store_versions(prod, prod_path, batch_id, "ID")
+        _store_versions(cust, cust_path, batch_id, "ID", state=cust_state, compact_every=compact_every)
+        _store_versions(prod, prod_path, batch_id, "ID", state=prod_state, compact_every=compact_every)
 
     return _parsed_once(fn, [ORDERS.topic, CUSTOMERS.topic, PRODUCTS.topic])
 
