@@ -40,6 +40,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, starts - starts[0]
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _IS_SPACE[data]
+
+
 def words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Every word of the texts (runs of bytes other than ASCII white space), and where each text's words start."""
     solid = ~_IS_SPACE[data]
@@ -54,12 +59,17 @@ def words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return found, np.searchsorted(begins, starts)
 
 
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
+
+
 def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in order, and where each text's words start."""
     data, starts = utf8(texts)
     found, at = words(_LOWER[data] if lower else data, starts)
     coded = found.dictionary_encode()
-    own = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    own = hash_each(coded.dictionary)
     return own[coded.indices.to_numpy()] if len(own) else own, at
 
 
