@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.llm.groups import stored
 from changeloom.llm.text import SPACES
-from changeloom.session import read_table, run_folder
+from changeloom.session import read_table
 
 BLOCK_BYTES = 4096
 
@@ -55,13 +56,6 @@ def _pairs(names: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(names, i * 2 + 1, 2))
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    """The table written to the shared folder and read back, so later passes do not compute it again."""
-    folder = run_folder(table.sparkSession, "block-names")
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
-
-
 def identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK_BYTES, bits: int = 64) -> DataFrame:
     """``id_col``, ``text_sha256`` and ``identity``: equal for two rows only if their normalised texts are equal.
 
@@ -75,10 +69,10 @@ def identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         digits += 1
     digest = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
     names = _named(_blocks(F.col("text"), block), digits, bits).alias("names")
-    named = _stored(texts.select(id_col, digest, names).withColumn("blocks", F.size("names")))
+    named = stored(texts.select(id_col, digest, names).withColumn("blocks", F.size("names")))
     most = named.agg(F.max("blocks")).first()[0] or 1
     while most > 1:
-        paired = _stored(named.withColumn("names", _pairs(F.col("names"))))
+        paired = stored(named.withColumn("names", _pairs(F.col("names"))))
         contents, digits = paired.filter("blocks > 1").select(F.explode("names").alias("content")), 1
         while _clash(contents.select("content", _name(F.col("content"), digits, bits).alias("name"))):
             digits += 1

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.llm.groups import stored
 from changeloom.llm.text import chunks, hashed_words, is_space, mixed, utf8, windows
-from changeloom.session import read_table, run_folder
+from changeloom.session import read_table
 
 WINDOW = 5
 STEPS = 4
@@ -133,12 +134,6 @@ def _solved(prior: tuple[np.ndarray, np.ndarray]):
     return run
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    folder = run_folder(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
-
-
 def _core(measured: DataFrame) -> DataFrame:
     """The nearest CORE of each group's rows."""
     edge = measured.groupBy("key").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
@@ -155,7 +150,7 @@ def outliers(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     x = F.col("x")
     middle = vectors.groupBy("key").agg(F.array(*[F.percentile_approx(x[i], 0.5, 1000) for i in n]).alias("centre"))
     flat = np.diag(1 / np.square(FLOORS)).ravel().tolist()
-    fitted = _stored(middle.withColumn("shape", F.array(*map(F.lit, flat))), "outlier-fit")
+    fitted = stored(middle.withColumn("shape", F.array(*map(F.lit, flat))), "outlier-fit")
     # Half of all rows, those with typical values, stand behind groups with few rows of their own.
     whole = _moments(_core(vectors.join(fitted, "key").withColumn("distance", _distance())))
     total = whole.agg(F.sum("rows"), *[F.sum(F.col("first")[i]) for i in n], *[F.sum(F.col("second")[i]) for i in range(len(COUNTS) ** 2)]).first()
@@ -165,7 +160,7 @@ def outliers(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     cov = np.array(total[len(COUNTS) + 1 :]).reshape(len(COUNTS), -1) / total[0] - np.outer(mean, mean)
     for _ in range(steps):
         near = _core(vectors.join(fitted, "key").withColumn("distance", _distance()))
-        fitted = _stored(_moments(near).mapInPandas(_solved((mean, cov)), "key string, centre array<double>, shape array<double>"), "outlier-fit")
+        fitted = stored(_moments(near).mapInPandas(_solved((mean, cov)), "key string, centre array<double>, shape array<double>"), "outlier-fit")
     measured = vectors.join(fitted, "key").withColumn("distance", _distance())
     halves = measured.groupBy("key").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / _MEDIAN_OF_CHI2, F.lit(1.0)).alias("scale"))
     return measured.join(halves, "key").select("id", "key", (F.col("distance") / F.col("scale")).alias("distance"), *COUNTS)
@@ -181,7 +176,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     plain = docs.select(F.col(id_col).alias("id"), F.concat_ws("\x01", *marks).alias("key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    table = _stored(plain.mapInArrow(_rows, f"id {kind}, key string, {counts}"), "text-statistics")
+    table = stored(plain.mapInArrow(_rows, f"id {kind}, key string, {counts}"), "text-statistics")
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     measured = outliers(table.withColumn("x", _vector()))
     return measured.select(F.col("id").alias(id_col), *COUNTS, failed.alias("base_failed"), (~failed & (F.col("distance") <= cutoff)).alias("kept"), "distance")
