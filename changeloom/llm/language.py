@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from changeloom.llm.text import chunks
 from changeloom.session import read_table
@@ -158,38 +159,36 @@ def sample_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return samples
 
 
-def _labelled(model: Model, id_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _labelled(model: Model, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = np.array(model.languages + ["und"], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, limit=4 << 20):
-            needed, _ = phrases(["" if t is None else t for t in part["text"].to_pylist()], model)
+        for part in chunks(batches, text_col, limit=4 << 20):
+            texts = ["" if t is None else t for t in part[text_col].to_pylist()]
+            needed, _ = phrases(texts, model)
             best = needed.argmin(axis=0)
             ranked = np.sort(needed, axis=0)
             next_best = ranked[1] if len(ranked) > 1 else ranked[0] * 2
             sure = 1 - np.divide(ranked[0], next_best, out=np.ones(len(best)), where=next_best > 0)
-            lettered = part["lettered"].to_numpy(zero_copy_only=False)
+            lettered = np.fromiter((any(map(str.isalpha, t)) for t in texts), bool, len(texts))
             lang = names[np.where(lettered, best, len(model.languages))]
-            yield pa.RecordBatch.from_arrays(
-                [part[id_col], pa.array(lang, pa.string()), pa.array(np.where(lettered, sure, 0.0))], [id_col, "lang_pred", "score"]
-            )
+            yield part.append_column("lang_pred", pa.array(lang, pa.string())).append_column("score", pa.array(np.where(lettered, sure, 0.0)))
 
     return run
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score`` for every row.
+def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows with their ``lang_pred`` and ``score``; columns of these names are replaced.
 
     The score is the share of phrases that the winner saves against the next
     language.  Texts that are null or have no letter are ``und`` with score 0;
     ties go to the first language by name.
     """
+    plain = docs.drop("lang_pred", "score")
     if not model.languages:
-        return docs.select(id_col, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    kind = docs.schema[id_col].dataType.simpleString()
-    plain = docs.select(F.col(id_col), F.col(text_col).alias("text"), lettered.alias("lettered"))
-    return plain.mapInArrow(_labelled(model, id_col), f"`{id_col}` {kind}, lang_pred string, score double")
+        return plain.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
+    found = StructType([*plain.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return plain.mapInArrow(_labelled(model, text_col), found)
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -201,5 +200,5 @@ def run_language_id(spark: SparkSession, base: str) -> DataFrame:
     """Languages of the whole table, learned from two of three folds."""
     docs = read_table(spark, base, "documents")
     model = learn_model(sample_texts(docs.filter(fold("doc_id", 3) != 1)))
-    found = identify(docs, model)
+    found = identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
