@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.session import run_folder
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str = "step") -> DataFrame:
     """The table written to the shared folder and read back, so that its lineage ends there."""
     folder = run_folder(table.sparkSession, name)
     table.write.parquet(folder)

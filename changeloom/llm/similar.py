@@ -9,8 +9,9 @@ the cost of both ways over the sizes that occur.  Light sets near that boundary
 are listed by single elements too, as they can be similar to heavy ones.
 
 A key's list is not expanded into all pairs.  Its members are compared with its
-smallest and largest member first; only members that this leaves in different
-groups are compared with each other.
+smallest and largest member first, then with a neighbour in an order that differs
+for each list.  Only members that this leaves in different groups are compared
+with each other, and only if enough elements are left to share from the key on.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ from changeloom.session import read_table, run_folder
 
 WORDS = 5
 PERCENT = 80
-SLOTS = 1 << 16
+SLOTS = 1 << 18
 MOST_LIGHT = 64
+BINS = 128
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _SINGLE = np.uint64(0xD1B54A32D192ED03)
 _SIZE_BITS = 10
+_PREPARED = ["class", "size", "keys", "left", "held", "bins"]
 _MEASURED = ["id", "size", "class", "slot", "n"]
 
 
@@ -94,19 +97,25 @@ def light_limit(sizes: np.ndarray, slots: np.ndarray, percent: int) -> int:
     return int(np.argmin(costs))
 
 
-def keys_of(own: np.ndarray, levels: np.ndarray, limit: int, percent: int) -> np.ndarray:
-    """The keys under which a set meets all sets similar to it."""
+def keys_of(own: np.ndarray, levels: np.ndarray, limit: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set meets all sets similar to it, and what each leaves to share.
+
+    If a key is the first that two sets have in common, they share no element
+    before it in the order, so no more elements than the key leaves to either.
+    """
     size, least = len(own), _at_least(len(own), percent)
     if size < 2:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32)
     order = np.lexsort((own, levels[(own % np.uint64(SLOTS)).astype(np.int64)]))[: size - least + 2]
-    first, keys = own[order], []
+    first, keys, left = own[order], [], []
     if size <= limit:
         a, b = np.triu_indices(len(first), 1)
         keys.append(mixed(np.minimum(first[a], first[b]) * _PAIR + np.maximum(first[a], first[b])))
+        left.append(size + 1 - b)
     if size > limit or size >= _at_least(limit + 1, percent):
         keys.append(mixed(first[: size - least + 1] ^ _SINGLE))
-    return np.concatenate(keys)
+        left.append(size - np.arange(size - least + 1))
+    return np.concatenate(keys), np.concatenate(left).astype(np.int32)
 
 
 def _class_of(own: np.ndarray) -> int:
@@ -121,25 +130,38 @@ def _prepared(width: int, levels: np.ndarray, limit: int, percent: int) -> Calla
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             sets = [own for own in shingle_sets(part["text"], width) if len(own) > 1]
-            keys = [keys_of(own, levels, limit, percent).view(np.int64) for own in sets]
+            keys, left = zip(*(keys_of(own, levels, limit, percent) for own in sets), strict=True) if sets else ((), ())
             held = [np.sort((own >> np.uint64(32)).astype(np.uint32)).tobytes() for own in sets]
-            columns = [pa.array(map(_class_of, sets), pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(held, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["class", "keys", "held"])
+            bins = [np.bincount((own >> np.uint64(20)).astype(np.int64) % BINS, minlength=BINS).astype(np.uint32).tobytes() for own in sets]
+            columns = [pa.array(map(_class_of, sets), pa.int64()), pa.array(map(len, sets), pa.int32()), pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64()))]
+            columns += [pa.array(left, pa.list_(pa.int32())), pa.array(held, pa.binary()), pa.array(bins, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, _PREPARED)
 
     return run
 
 
-def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keeps the pairs whose sets are similar; two sorted sets in a row show common elements twice."""
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """Elements that two sorted sets have in common."""
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
+def _may_share(a: np.ndarray, b: np.ndarray) -> int:
+    """The most elements that two sets can have in common by how many of theirs fall into each bin."""
+    return int(np.minimum(a, b).sum())
+
+
+def _similar(column: str, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the pairs whose sets are similar by ``held``, or may be by ``bins``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(len(batch), bool)
-            for i, (a, b) in enumerate(zip(batch["held_a"], batch["held_b"], strict=True)):
-                both = np.concatenate([np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                good[i] = 100 * shared >= percent * (len(both) - shared)
+            for i, pair in enumerate(zip(batch["data_a"], batch["data_b"], strict=True)):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in pair)
+                shared, total = (_shared(a, b), len(a) + len(b)) if column == "held" else (_may_share(a, b), int(a.sum() + b.sum()))
+                good[i] = 100 * shared >= percent * (total - shared)
             yield batch.filter(pa.array(good)).select(["a", "b"])
 
     return run
@@ -152,28 +174,55 @@ def _alike(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes that are similar.  ``sets`` lie in buckets by class, so only the pairs travel."""
-    one, two = (sets.select(F.col("class").alias(c), F.col("held").alias(f"held_{c}")) for c in "ab")
-    return pairs.join(one, "a").join(two, "b").mapInArrow(_similar(percent), "a long, b long")
+    """The pairs of classes that are similar.
+
+    Bins, a tenth of the data, rule out most others first.  ``sets`` lie in
+    buckets by class, so only the pairs travel.
+    """
+    for column in ("bins", "held"):
+        one, two = (sets.select(F.col("class").alias(c), F.col(column).alias(f"data_{c}")) for c in "ab")
+        pairs = stored(pairs.join(one, "a").join(two, "b").mapInArrow(_similar(column, percent), "a long, b long"), "pairs")
+    return pairs
+
+
+def _next_to(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbours in the sorted lists that no link connects yet."""
+    for batch in batches:
+        key, own, root = (batch[c].to_numpy() for c in ("key", "class", "root"))
+        met = np.flatnonzero((key[1:] == key[:-1]) & (root[1:] != root[:-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(own[met], own[met + 1])), pa.array(np.maximum(own[met], own[met + 1]))], ["a", "b"])
+
+
+def _apart(listed: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose members the links leave in more than one group, with each member's group as ``root``."""
+    roots = connected(links).withColumnRenamed("node", "class")
+    rooted = listed.select("key", "left", "class", "size").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
+    return stored(rooted.join(split, "key"), "key-lists")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all classes which similar pairs connect."""
-    listed = sets.select(F.explode("keys").alias("key"), "class")
+    listed = sets.select(F.explode(F.arrays_zip("keys", "left")).alias("k"), "class", "size").select("k.keys", "k.left", "class", "size").withColumnRenamed("keys", "key")
     ends = listed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
     listed = stored(listed.join(ends, "key"), "key-lists")
     first = [listed.select(F.least("class", end).alias("a"), F.greatest("class", end).alias("b")) for end in ("low", "high")]
-    pairs = stored(first[0].union(first[1]).filter((F.col("a") < F.col("b")) & _alike("a", "b", percent)).distinct(), "pairs")
-    links = stored(_verified(pairs, sets, percent), "links")
+    done = stored(first[0].union(first[1]).filter((F.col("a") < F.col("b")) & _alike("a", "b", percent)).distinct(), "pairs")
+    links = _verified(done, sets, percent)
+
+    # In every list the members stand in another order, so each meets many others.
+    listed = _apart(listed, links)
+    shuffled = listed.withColumn("turn", F.xxhash64("key", "class")).repartitionByRange("key", "turn").sortWithinPartitions("key", "turn")
+    pairs = shuffled.select("key", "class", "root").mapInArrow(_next_to, "a long, b long").filter(_alike("a", "b", percent)).distinct()
+    pairs = stored(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
+    done, links = done.union(pairs), links.union(_verified(pairs, sets, percent))
 
-    roots = connected(links)
-    rooted = listed.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
-    rooted = stored(rooted.join(apart, "key"), "key-lists")
-    one, two = (rooted.select("key", F.col("class").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    across = one.join(two, "key").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & _alike("a", "b", percent))
-    rest = across.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    return links.union(_verified(rest, sets, percent))
+    listed = _apart(listed, links)
+    one, two = (listed.select("key", F.col("class").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("root", "size", "left")]) for c in "ab")
+    most = F.least("left_a", "left_b")
+    may = most * 100 >= (F.col("size_a") + F.col("size_b") - most) * percent
+    across = one.join(two, "key").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & may)
+    return links.union(_verified(across.select("a", "b").distinct().join(done, ["a", "b"], "left_anti"), sets, percent))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -196,7 +245,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         sizes[size] = n
 
     prepare = _prepared(width, _levels(slots), light_limit(sizes, slots, percent), percent)
-    once = plain.select("text").mapInArrow(prepare, "class long, keys array<long>, held binary").groupBy("class").agg(F.first("keys").alias("keys"), F.first("held").alias("held"))
+    once = plain.select("text").mapInArrow(prepare, "class long, size int, keys array<long>, left array<int>, held binary, bins binary")
+    once = once.groupBy("class").agg(*[F.first(c).alias(c) for c in _PREPARED[1:]])
     name, buckets = f"shingle_sets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     once.write.bucketBy(buckets, "class").sortBy("class").option("path", run_folder(spark, "shingle-sets")).saveAsTable(name)
     roots = stored(connected(_links(spark.table(name), percent)), "roots")
