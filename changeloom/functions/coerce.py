@@ -32,18 +32,25 @@ def clamp_int32(x: Column) -> Column:
     return F.greatest(F.least(F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).cast("double"), F.lit(float(INT32_MAX))), F.lit(float(INT32_MIN))).cast("int")
 
 
+def _number(v: Column, path: str, kind: str) -> Column:
+    """The number at ``path`` as ``kind``; null for other JSON values, texts of digits and booleans too."""
+    named = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when(named.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(v, path, kind))
+
+
 def coerce_int_key(v: Column, path: str) -> Column:
     """Field at ``path`` of variant ``v`` as a 32-bit key in decimal text."""
-    return clamp_int32(F.try_variant_get(v, path, "double")).cast("string")
+    return clamp_int32(_number(v, path, "double")).cast("string")
 
 
 def coerce_int(v: Column, path: str) -> Column:
-    return clamp_int32(F.try_variant_get(v, path, "double"))
+    return clamp_int32(_number(v, path, "double"))
 
 
 def coerce_long(v: Column, path: str) -> Column:
     d = F.try_variant_get(v, path, "double")
-    return F.coalesce(F.when(~F.isnan(d), d).try_cast("bigint"), F.lit(0).cast("bigint"))
+    whole = F.when(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+    return F.coalesce(whole, F.when(~F.isnan(d), d).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def coerce_text(v: Column, path: str) -> Column:

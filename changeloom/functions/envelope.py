@@ -144,6 +144,15 @@ def _typed_image(parsed: Column, spec_fields: dict[str, T.DataType]) -> Column:
     )
 
 
+# An image that is neither null nor an object, such as a text that holds JSON.
+_NO_OBJECT_IMAGE = r'"(before|after)"\s*:\s*[^n{\s]'
+
+
+def _one_value(text: Column) -> Column:
+    """Whether a text is one JSON value: the parser would pass over what follows the first one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def _image_fault(raw: Column, parsed: Column) -> Column:
     return raw.isNotNull() & (parsed[_CORRUPT].isNotNull() | raw.rlike(_NON_STRING_VALUE))
 
@@ -191,9 +200,10 @@ def parse_changes(records: DataFrame, keep_value: bool = True) -> DataFrame:
     reason = (
         F.when(value.isNull(), F.lit("tombstone"))
         .when(F.trim(value) == "", F.lit("empty"))
-        .when(F.col("_env").isNull() | F.col("_env")[_CORRUPT].isNotNull(), F.lit("not_json_envelope"))
+        .when(F.col("_env").isNull() | F.col("_env")[_CORRUPT].isNotNull() | ~_one_value(value), F.lit("not_json_envelope"))
         .when(p.isNull(), F.lit("no_payload"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("bad_op"))
+        .when(value.rlike(_NO_OBJECT_IMAGE), F.lit("image_not_an_object"))
         .when(_image_fault(p["before"], F.col("_img.b")), F.lit("bad_before_image"))
         .when(_image_fault(p["after"], F.col("_img.a")), F.lit("bad_after_image"))
         .when(key.isNull(), F.lit("no_row_id"))
@@ -304,7 +314,7 @@ def decode_documents(records: DataFrame, schema: T.StructType, id_field: str) ->
     wire = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, _S)])
     doc = F.from_json(F.col("value"), wire, _PARSE_OPTIONS)
     is_object = F.ltrim(F.col("value")).startswith("{")
-    parsed = _once(records.where(F.col("value").isNotNull()), F.when(is_object, doc), "_doc")
+    parsed = _once(records.where(F.col("value").isNotNull()), F.when(is_object & _one_value(F.col("value")), doc), "_doc")
     return parsed.where(F.col("_doc").isNotNull() & F.col(f"_doc.{id_field}").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", *[F.col(f"_doc.{f.name}").alias(f.name) for f in schema.fields]
     )

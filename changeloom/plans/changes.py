@@ -251,7 +251,7 @@ def schema_history(records: DataFrame) -> DataFrame:
     """Row schema versions per topic, read from the schema embedded in each record."""
     ch = distinct_changes(records, keep_value=True)
     emb = F.from_json(F.col("value"), _SCHEMA_FIELDS)["schema"]["fields"]
-    after = F.filter(emb, lambda f: f["field"] == "after")[0]["fields"]
+    after = F.get(F.filter(emb, lambda f: f["field"] == "after"), F.lit(0))["fields"]
     entries = F.array_sort(F.transform(after, lambda f: F.concat(f["field"], F.lit(":"), f["type"])))
     versions = ch.select("topic", "seq", entries.alias("fields")).where(F.col("fields").isNotNull())
     agg = versions.groupBy("topic", "fields").agg(

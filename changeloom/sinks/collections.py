@@ -33,14 +33,29 @@ def write_batch(docs: DataFrame, path: str, batch_id: int = 0, partition_by: Seq
     writer.parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
 
 
+def written(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows at ``path`` with the columns of every batch; ``None`` if nothing has been written there yet."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The id after the last batch of the collection at ``path``."""
+    rows = written(spark, path)
+    return 0 if rows is None else (rows.agg(F.max("batch")).first()[0] or 0) + 1
+
+
 def read_collection(spark: SparkSession, path: str, keys: Sequence[str], keep_markers: bool = False) -> DataFrame | None:
     """Current documents: the latest row per key over all batches, deletes hidden.
 
     ``None`` when nothing has been written at ``path`` yet.
     """
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException:
+    rows = written(spark, path)
+    if rows is None:
         return None
     rows = rows.drop("batch")
     current = latest_by_key(rows, keys, order_by=[ORDER_COL])
@@ -55,15 +70,16 @@ def mark(docs: DataFrame, order_cols: Sequence[str], deleted: F.Column | bool =
     return docs.withColumn(ORDER_COL, F.struct(*[F.col(c) for c in order_cols])).withColumn(DELETED_COL, flag)
 
 
-def upsert(docs: DataFrame, path: str, keys: Sequence[str], order_cols: Sequence[str], deleted: F.Column | bool = False, batch_id: int = 0) -> None:
+def upsert(docs: DataFrame, path: str, keys: Sequence[str], order_cols: Sequence[str], deleted: F.Column | bool = False, batch_id: int | None = None) -> None:
     """Replace or insert whole documents by key (deletes when ``deleted`` is true).
 
+    Without a ``batch_id`` the documents become the batch after the last one.
     The batch is first reduced to its last row per key, so the write is
     proportional to the number of keys touched, not to the number of changes.
     """
     marked = mark(docs, order_cols, deleted)
     reduced = latest_by_key(marked, keys, order_by=[ORDER_COL])
-    write_batch(reduced, path, batch_id)
+    write_batch(reduced, path, next_batch(docs.sparkSession, path) if batch_id is None else batch_id)
 
 
 def sync_collection(spark: SparkSession, docs: DataFrame, path: str, keys: Sequence[str], order_cols: Sequence[str], deleted: F.Column | bool = False) -> DataFrame:

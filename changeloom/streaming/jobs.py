@@ -24,7 +24,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from changeloom.functions.envelope import (
     CUSTOMERS,
@@ -33,7 +32,6 @@ from changeloom.functions.envelope import (
     ORDERS,
     PRODUCTS,
     TABLE_TOPICS,
-    TABLES,
     TableSpec,
     decoded,
     epoch_ms_to_ts,
@@ -49,7 +47,8 @@ from changeloom.plans.mirrors import image_columns
 from changeloom.plans.orders import ORDER_DOC_COLUMNS
 from changeloom.plans.profiles import PROFILE_COLUMNS, department_versions, employee_facts, profile_rows
 from changeloom.plans.shipments import SHIPMENT_COLUMNS, shipment_versions
-from changeloom.sinks.collections import read_collection, upsert, write_batch
+from changeloom.plans.topics import require_known_topic
+from changeloom.sinks.collections import read_collection, upsert, write_batch, written
 from changeloom.sources.topics import RECORD_ID
 
 RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
@@ -119,9 +118,8 @@ def _stored_before(spark: SparkSession, path: str, batch_id: int, only_previous:
 
     With ``only_previous`` just the rows of batch ``batch_id - 1``.
     """
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException:
+    rows = written(spark, path)
+    if rows is None:
         return None
     cond = (F.col("batch") == batch_id - 1) if only_previous else (F.col("batch") < batch_id)
     return rows.where(cond).drop("batch")
@@ -153,12 +151,13 @@ def stream_mirror(spark: SparkSession, stream: DataFrame, spec: TableSpec, folde
 
 def routes_batches(routes: list[dict], folder: str) -> Callable[[DataFrame, int], None]:
     """Apply one batch to every mirror route's collection (one folder per db and collection)."""
-    mirror_routes = [(r, next(s for s in TABLES.values() if s.topic == r["topic"])) for r in routes
-                     if r["write_mode"] == "mirror" and any(s.topic == r["topic"] for s in TABLES.values())]
+    mirror_routes = [r for r in routes if r["write_mode"] == "mirror"]
+    for route in mirror_routes:
+        require_known_topic(route)
 
     def fn(parsed: DataFrame, batch_id: int) -> None:
         write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
-        for route, spec in mirror_routes:
+        for route in mirror_routes:
             ch = parsed.where((F.col("topic") == route["topic"]) & F.col("reason").isNull())
             docs = ch.select("id", F.col("after_json").alias("doc"), "op", *LOG)
             path = f"{folder}/{route['target_db']}/{route['collection']}"
@@ -170,7 +169,7 @@ def routes_batches(routes: list[dict], folder: str) -> Callable[[DataFrame, int]
 def read_routes_collections(spark: SparkSession, routes: list[dict], folder: str) -> DataFrame:
     parts = []
     for r in routes:
-        if r["write_mode"] != "mirror" or not any(s.topic == r["topic"] for s in TABLES.values()):
+        if r["write_mode"] != "mirror":
             continue
         docs = read_collection(spark, f"{folder}/{r['target_db']}/{r['collection']}", ["id"])
         if docs is not None:
@@ -264,36 +263,28 @@ def _snapshot_path(path: str) -> str:
     return f"{path.rstrip('/')}_latest"
 
 
-def _last_snapshot(batch_id: int, compact_every: int) -> int:
-    """Id of the latest batch before ``batch_id`` that wrote a state snapshot."""
-    return ((batch_id - 1) // compact_every) * compact_every
-
-
-def _lookup_state(
-    spark: SparkSession, path: str, batch_id: int, key: str, dim_col: str, every_version: bool, compact_every: int = COMPACT_EVERY
-) -> DataFrame | None:
+def _lookup_state(spark: SparkSession, path: str, batch_id: int, key: str, dim_col: str, every_version: bool) -> DataFrame | None:
     """Lookup versions stored by batches before ``batch_id``.
 
-    In latest-only mode every ``compact_every``-th batch also writes a snapshot
-    of the latest version per key, so a batch reads the last snapshot and the
-    few batch folders after it, not the whole history.
+    In latest-only mode some batches also write a snapshot of the latest version
+    per key, so a batch reads the newest snapshot and the few batch folders after
+    it, not the whole history.
     """
     if every_version:
         prior = _stored_before(spark, path, batch_id)
         return None if prior is None else prior.select(key, *LOG, dim_col)
     if batch_id == 0:
         return None
-    snap = _last_snapshot(batch_id, compact_every)
-    parts = []
-    try:
-        parts.append(spark.read.parquet(f"{_snapshot_path(path)}/batch={snap}").select(key, *LOG, dim_col))
-    except AnalysisException:
-        pass
-    try:
-        recent = spark.read.parquet(path).where((F.col("batch") > snap) & (F.col("batch") < batch_id))
-        parts.append(recent.select(key, *LOG, dim_col))
-    except AnalysisException:
-        pass
+    parts, snap = [], -1
+    snapshots = written(spark, _snapshot_path(path))
+    if snapshots is not None:
+        found = snapshots.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if found is not None:
+            snap = found
+            parts.append(snapshots.where(F.col("batch") == snap).select(key, *LOG, dim_col))
+    recent = written(spark, path)
+    if recent is not None:
+        parts.append(recent.where((F.col("batch") > snap) & (F.col("batch") < batch_id)).select(key, *LOG, dim_col))
     if not parts:
         return None
     prior = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -316,7 +307,7 @@ def _with_state(
     When records arrive out of log order, a later fact may need an older
     version, so ``every_version`` keeps them all.
     """
-    prior = _lookup_state(spark, path, batch_id, key, dim_col, every_version, compact_every)
+    prior = _lookup_state(spark, path, batch_id, key, dim_col, every_version)
     return versions if prior is None else versions.unionByName(prior)
 
 
