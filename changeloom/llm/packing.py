@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ LENGTH = 2048
 END_ID = 1
 DIMENSIONS = 3
 BITS = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -75,7 +76,7 @@ def _places(hashes: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.ndarray
 def _encoded(distinct: pa.Array, path: str) -> list[bytes]:
     """The ids of each word as little-endian bytes, 2 or 4 for an id by the vocabulary's size."""
     tokenizer, known = _tokenizer(path)
-    kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+    kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
     spelled = distinct.cast(pa.large_string()).to_pylist()
     new = [w for w in spelled if w not in known]
     if len(known) + len(new) > CACHED_WORDS:
@@ -84,7 +85,7 @@ def _encoded(distinct: pa.Array, path: str) -> list[bytes]:
     for i in range(0, len(new), 10_000):
         some = new[i : i + 10_000]
         for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, kind).tobytes()
+            known[word] = array(kind, found.ids).tobytes()
     return [known[w] for w in spelled]
 
 
