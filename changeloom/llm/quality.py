@@ -26,13 +26,14 @@ from changeloom.session import read_table
 WINDOW = 5
 STEPS = 4
 CORE = 0.75
-CUTOFF = 60.0
 PRIOR_ROWS = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Deviations below these never matter, whatever the group: a group may have no symbols or repeats at all.
 FLOORS = (0.5, 0.1, 0.3, 0.3, 0.1)
+# Squared distances of usual texts follow the chi-squared law of as many degrees as there are COUNTS: its median, and what one in a thousand exceeds.
 _MEDIAN_OF_CHI2 = 4.351
+CUTOFF = 20.515
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 

@@ -45,6 +45,15 @@ def test_quality_rejects_text_unlike_its_group(spark):
     assert all(kept.values())
 
 
+def test_quality_rejects_symbols_between_words(spark):
+    """Made-up junk with a bar after every second word, among usual texts of many lengths."""
+    usual = [(k, sentence(k, SPOKEN["en"], 30 + k * 7 % 300) + " &" * (k % 9 == 0), "en", "a") for k in range(200)]
+    words = [sentence(k, SPOKEN["en"], 60 + k * 20).split() for k in range(8)]
+    barred = [(1000 + k, " ".join(w + " |" * (i % 2) for i, w in enumerate(own)), "en", "a") for k, own in enumerate(words)]
+    table = spark.createDataFrame(usual + barred, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules(table).filter("not kept").collect()} == {k for k, *_ in barred}
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     rows = [(k, sentence(k, SPOKEN[lang]), lang) for k, lang in enumerate(["en", "de"] * 40)]
     table = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 + 3", "de"), (902, "", None)], "doc_id long, text string, lang string")
