@@ -20,8 +20,14 @@ from changeloom.session import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in a language, with the language found; those without a letter go."""
-    found = identify(docs, learn_model(sample_texts(docs)))
+    """Documents in a language, with the language found; those without a letter go.
+
+    Where no document names its language there is none to find, and ``lang`` stays as it is.
+    """
+    model = learn_model(sample_texts(docs))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.filter("lang_pred <> 'und'").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -55,3 +56,11 @@ def test_stages_keep_columns_and_clean_documents(spark, docs):
     assert len(left[1] - left[2]) == 4  # "One" and three near copies
     assert left[3] <= left[2]
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() > 0
+
+
+def test_texts_stay_where_no_language_is_known(spark, docs):
+    plain = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.known_languages(spark, plain, "")
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == sorted(r.doc_id for r in docs.collect() if any(map(str.isalpha, r.text or "")))
+    assert left.filter("lang is not null").count() == 0
