@@ -31,23 +31,33 @@ def known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     return found.filter("lang_pred <> 'und'").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key in place of their id: the id, or the text's hash where it is null; these sort last."""
+    return docs.withColumn("doc_id", F.struct(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text"), F.col("doc_id").alias("id")))
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of equal texts: that with the smallest id."""
-    kept = exact_groups(docs).filter("kept").select("doc_id", "text_sha256").distinct()
-    named = docs.withColumn("text_sha256", F.sha2(normalised(F.col("text")).cast("binary"), 256))
-    return named.join(kept, ["doc_id", "text_sha256"]).dropDuplicates(["doc_id", "text_sha256"]).select(docs.columns)
+    """One document of each group of equal texts: that with the smallest id, or one without an id if none has one."""
+    keyed = _keyed(docs)
+    kept = exact_groups(keyed).filter("kept").select("doc_id", "text_sha256").distinct()
+    named = keyed.withColumn("text_sha256", F.sha2(normalised(F.col("text")).cast("binary"), 256))
+    found = named.join(kept, ["doc_id", "text_sha256"]).dropDuplicates(["doc_id", "text_sha256"])
+    return found.withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near-equal texts: that with the smallest id."""
-    kept = similar_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(docs.columns)
+    """One document of each group of near-equal texts: that with the smallest id, or one without an id if none has one."""
+    keyed = _keyed(docs)
+    kept = similar_groups(keyed).filter("doc_id = component_id").select("doc_id").distinct()
+    return keyed.join(kept, "doc_id").withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
 
 
 def mixed_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """As many copies of each document as its source's share of the mix asks for."""
-    copies = mixed_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """As many copies of each document, with or without an id, as its source's share of the mix asks for."""
+    keyed = _keyed(docs)
+    copies = mixed_documents(keyed).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    found = keyed.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return found.withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
