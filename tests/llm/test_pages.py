@@ -37,6 +37,25 @@ def test_lines_shared_with_the_neighbouring_page_go(pages):
     assert main_texts(pages).count() == pages.count()
 
 
+def test_copies_at_other_urls_keep_their_text(spark):
+    """Copies next to each other, more of them than a task holds, and a host with nothing but copies."""
+    def page(k):
+        return f"<body><div>Welcome to the site</div><p>Story {k}</p><div>Read more</div></body>"
+
+    rows = [(k, f"https://site.example/{k:03}", page(k // 50)) for k in range(150)]
+    rows += [(200 + k, f"https://copies.example/{k}", page("alone")) for k in range(2)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {k: found[k] for k in range(150)} == {k: f"Story {k // 50}" for k in range(150)}
+    assert found[200] == found[201] == "Welcome to the site\n\nStory alone\n\nRead more"
+
+
+def test_lines_around_an_article_tell_the_frame(spark):
+    frame = "<div>Welcome to the site</div>{}<div>Read more</div>"
+    rows = [(1, "https://site.example/1", frame.format("<article><p>One</p></article>")), (2, "https://site.example/2", frame.format("<p>Two</p>"))]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "One", 2: "Two"}
+
+
 def longest(a, b):
     rows = [[0] * (len(b) + 1)]
     for x in a:
