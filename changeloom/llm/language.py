@@ -143,15 +143,17 @@ def phrases(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
     return total, np.diff(starts)
 
 
-def sample_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
-    """At most SAMPLES passages of SAMPLE_CHARS characters for each label, drawn by the hash of the id.
+def sample_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
+    """At most SAMPLES passages of SAMPLE_CHARS characters for each label, drawn by the hash of the text.
 
-    This bounds what the driver and the model hold by the number of languages.
+    The hash also draws where in its text a passage begins.  Copies of a text
+    give one passage.  This bounds what the driver and the model hold by the number of languages.
     Rows without label or letter are left out.
     """
     drawn = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    slot = F.pmod(F.xxhash64(id_col), F.lit(SAMPLES))
-    passage = F.struct(F.xxhash64(F.col(id_col), F.lit(1)).alias("draw"), F.substring(F.col(text_col), 1, SAMPLE_CHARS).alias("passage"))
+    slot = F.pmod(F.xxhash64(text_col), F.lit(SAMPLES))
+    begin = F.pmod(F.xxhash64(F.col(text_col), F.lit(2)), F.greatest(F.char_length(text_col) - SAMPLE_CHARS + 1, F.lit(1))) + 1
+    passage = F.struct(F.xxhash64(F.col(text_col), F.lit(1)).alias("draw"), F.substring(F.col(text_col), begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("passage"))
     rows = drawn.groupBy(F.col(lang_col).alias("lang"), slot.alias("slot")).agg(F.min(passage).alias("one")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.slot)):

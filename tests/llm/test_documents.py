@@ -63,6 +63,14 @@ def test_languages_are_told_apart_on_held_out_text(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_samples_come_from_all_of_a_text_and_copies_count_once(spark):
+    texts = ["start " * 200 + f"other{k} " * 2000 for k in range(20)]
+    rows = [(k, t, "en") for k, t in enumerate(texts + texts[:1] * 300)]
+    samples = sample_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["en"]
+    assert len(samples) == len(set(samples)) <= 20
+    assert sum("other" in s for s in samples) > len(samples) / 2
+
+
 def test_identify_keeps_the_rows_and_replaces_its_own_columns(docs):
     found = identify(docs, learn_model(sample_texts(docs)))
     assert found.columns == [c for c in docs.columns if c != "score"] + ["lang_pred", "score"]
