@@ -1,4 +1,3 @@
-import datetime
 import os
 import tempfile
 
@@ -33,31 +32,3 @@ def data_dir():
 def odd_dir():
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-def normalize(value):
-    """Comparable form of a collected value: rows and dicts become tuples, floats rounded."""
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, float):
-        return round(value, 6)
-    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
-        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def rows_of(df):
-    return sorted((normalize(r) for r in df.collect()), key=repr)
-
-
-def sql_rows(sql, base):
-    import duckdb
-
-    con = duckdb.connect()
-    for name in ("change_records", "doc_records", "emp_exports", "emp_replica", "departments", "sink_routes"):
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{base}/{name}.parquet'")
-    return sorted((normalize(r) for r in con.sql(sql).fetchall()), key=repr)

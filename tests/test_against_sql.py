@@ -6,7 +6,7 @@ from changeloom.functions.envelope import CUSTOMERS, DEPARTMENTS, EMPLOYEES, ORD
 from changeloom.plans import changes, exports, mirrors, orders, profiles, shipments, topics
 from changeloom.plans import sql_equivalents as S
 from changeloom.sources.topics import read_records
-from conftest import rows_of, sql_rows
+from comparison import rows_of, sql_rows
 
 
 def _records(spark, base):

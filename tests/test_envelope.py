@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import normalize
+from comparison import normalize
 
 from changeloom.functions.envelope import EMPLOYEES, TABLES, parse_changes, parsed_table_changes, rejected, rejects, table_changes
 from changeloom.sources.topics import read_records
