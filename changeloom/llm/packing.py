@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.llm.subwords import word_encoder
 from changeloom.llm.text import chunks, hash_each, utf8, words
 from changeloom.session import read_table, run_folder
 
@@ -29,15 +28,6 @@ LENGTH = 2048
 END_ID = 1
 DIMENSIONS = 3
 BITS = 16
-CACHED_WORDS = 1_000_000
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -73,44 +63,32 @@ def _places(hashes: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.ndarray
     return hilbert_keys(points)
 
 
-def _encoded(distinct: pa.Array, path: str) -> list[bytes]:
-    """The ids of each word as little-endian bytes, 2 or 4 for an id by the vocabulary's size."""
-    tokenizer, known = _tokenizer(path)
-    kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
-    spelled = distinct.cast(pa.large_string()).to_pylist()
-    new = [w for w in spelled if w not in known]
-    if len(known) + len(new) > CACHED_WORDS:
-        known.clear()
-        new = spelled
-    for i in range(0, len(new), 10_000):
-        some = new[i : i + 10_000]
-        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-            known[word] = array(kind, found.ids).tobytes()
-    return [known[w] for w in spelled]
-
-
-def tokenised(texts: pa.Array, path: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Each text's ids with END_ID at the end, their number, and the text's key on the curve.
+def tokenised(texts: pa.Array, path: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each text's ids with END_ID at the end as little-endian bytes, their number, and the text's key on the curve.
 
     The tokenizer never joins characters across white space, so each distinct word is encoded once.
+    An id takes 2 or 4 bytes, by the vocabulary's size.
     """
     found, at = words(*utf8(texts))
     coded = found.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    parts = _encoded(coded.dictionary, path)
-    width = 2 if _tokenizer(path)[0].get_vocab_size() <= 1 << 16 else 4
-    end = END_ID.to_bytes(width, "little")
-    pool = np.empty(len(parts), object)
-    pool[:] = parts
-    ids = [b"".join([*pool[codes[a:b]], end]) for a, b in zip(at[:-1], at[1:], strict=True)]
-    return ids, np.fromiter(map(len, ids), np.int64, len(ids)) // width, _places(hash_each(coded.dictionary), codes, at)
+    codes, encoder = coded.indices.to_numpy(), word_encoder(path)
+    ids, starts = encoder.encode(coded.dictionary.cast(pa.large_string()).to_pylist())
+    # The end of a text counts as one more word.
+    ids, starts = np.append(ids, END_ID).astype("<u2" if encoder.size <= 1 << 16 else "<u4"), np.append(starts, len(ids) + 1)
+    spelled = np.insert(codes, at[1:], len(starts) - 2)
+    sizes = np.diff(starts)[spelled]
+    ends = np.cumsum(sizes)
+    flat = ids[np.repeat(starts[spelled] - ends + sizes, sizes) + np.arange(sizes.sum())]
+    bounds = np.append(0, ends[at[1:] + np.arange(len(texts))])
+    held = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds * flat.itemsize), pa.py_buffer(flat)])
+    return held.cast(pa.binary()), np.diff(bounds), _places(hash_each(coded.dictionary), codes, at)
 
 
 def _tokens(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             ids, count, key = tokenised(part["text"], path)
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(key), pa.array(count), pa.array(ids, pa.binary())], ["id", "key", "doc_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(key), pa.array(count), ids], ["id", "key", "doc_tokens", "ids"])
 
     return run
 
