@@ -30,6 +30,8 @@ from changeloom.llm.text import chunks, is_space, utf8
 from changeloom.session import read_table
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+WIDE = 16  # tokens of a group beyond which equal ones are counted before they are linked
+CHUNK_BYTES = 4 << 20
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -114,6 +116,15 @@ def _per(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[bounds])
 
 
+def _counted(tokens: pa.Table, wide: np.ndarray) -> pa.Table:
+    """The tokens with their number, those of wide groups once per group and id."""
+    name = tokens.column_names[1]
+    merged = tokens.filter(pa.array(wide)).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
+    narrow = tokens.filter(pa.array(~wide))
+    single = narrow.append_column("count_all", pa.array(np.ones(len(narrow), np.int64)))
+    return pa.concat_tables([single, merged]).rename_columns(["group", name, f"n_{name}"])
+
+
 def aligned_passages(spelled: pa.Array, paths: tuple[str, str]) -> tuple[pa.Table, pa.Table]:
     """Per passage whether both tokenizers spell it, its counts and groups, and its linked ids with their number.
 
@@ -132,12 +143,13 @@ def aligned_passages(spelled: pa.Array, paths: tuple[str, str]) -> tuple[pa.Tabl
     sides = [(side, pc.cumulative_sum(size.cast(pa.int64()))) for side, size in ((a, a_size), (b, b_size))]
     shared = pa.table({"end": sides[0][1]}).join(pa.table({"end": sides[1][1]}), "end", join_type="inner", use_threads=False)
     shared = np.sort(shared["end"].to_numpy())
-    groups, texts, counted = [], [], []
-    for name, (side, end) in zip("ab", sides, strict=True):
-        group, ids = np.searchsorted(shared, end.to_numpy()), side.flatten()
-        groups.append(group)
+    groups = [np.searchsorted(shared, end.to_numpy()) for _, end in sides]
+    wide = np.any([np.bincount(group, minlength=len(shared)) > WIDE for group in groups], axis=0)
+    texts, counted = [], []
+    for name, (side, _), group in zip("ab", sides, groups, strict=True):
+        ids = side.flatten()
         texts.append(_joined(ids.cast(pa.large_string()), np.searchsorted(group, np.arange(len(shared) + 1)), ","))
-        counted.append(pa.table({"group": group, name: ids}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).rename_columns(["group", name, f"n_{name}"]))
+        counted.append(_counted(pa.table({"group": group, name: ids}), wide[group]))
     ends = np.append(0, np.cumsum(pc.binary_length(spelled.filter(kept).cast(pa.large_binary())).to_numpy()))
     bounds = np.searchsorted(shared, ends, side="right")
     together = _joined(pc.binary_join_element_wise(*texts, pa.scalar("|", pa.large_string())), bounds, ";")
@@ -201,7 +213,7 @@ def aligned_texts(ids: pa.Array, texts: pa.Array, paths: tuple[str, str]) -> pa.
 def _aligned(paths: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 33
-        for part in chunks(batches):
+        for part in chunks(batches, limit=CHUNK_BYTES):
             row = aligned_texts(part["id"], part["text"], paths)
             yield row.add_column(0, "chunk", pa.array([chunk], pa.int64()))
             chunk += 1

@@ -72,14 +72,12 @@ def tokenised(texts: pa.Array, path: str) -> tuple[pa.Array, np.ndarray, np.ndar
     found, at = words(*utf8(texts))
     coded = found.dictionary_encode()
     codes, encoder = coded.indices.to_numpy(), word_encoder(path)
-    ids, starts = encoder.encode(coded.dictionary.cast(pa.large_string()).to_pylist())
+    ids, starts = encoder.encode(coded.dictionary.cast(pa.large_string()))
     # The end of a text counts as one more word.
     ids, starts = np.append(ids, END_ID).astype("<u2" if encoder.size <= 1 << 16 else "<u4"), np.append(starts, len(ids) + 1)
-    spelled = np.insert(codes, at[1:], len(starts) - 2)
-    sizes = np.diff(starts)[spelled]
-    ends = np.cumsum(sizes)
-    flat = ids[np.repeat(starts[spelled] - ends + sizes, sizes) + np.arange(sizes.sum())]
-    bounds = np.append(0, ends[at[1:] + np.arange(len(texts))])
+    spelled = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(ids)).take(pa.array(np.insert(codes, at[1:], len(starts) - 2)))
+    bounds = spelled.offsets.to_numpy()[at + np.arange(len(at))]
+    flat = spelled.flatten().to_numpy()
     held = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds * flat.itemsize), pa.py_buffer(flat)])
     return held.cast(pa.binary()), np.diff(bounds), _places(hash_each(coded.dictionary), codes, at)
 

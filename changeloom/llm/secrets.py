@@ -132,6 +132,8 @@ def run_secrets(spark: SparkSession, base: str) -> DataFrame:
     def written(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     known = written(F.filter("spans", lambda s: s["kind"] != ADDED_KIND))
-    return found.select("doc_id", *counts, F.sha2(known.cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number, BASE_KINDS), F.sha2(known.cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
@@ -20,7 +23,7 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 WORD_END = "</w>"
-_LATIN = regex.compile(r"[\x21-ɏ]+")
+_OTHER = r"[^\x{21}-\x{24F}]"  # what is neither Latin nor an ASCII sign
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -43,12 +46,16 @@ def _vocabulary(path: str, first_merge: int) -> dict[str, int]:
     return model["vocab"]
 
 
+def _special_tokens(path: str) -> dict[str, int]:
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=2)
 def byte_level(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """An encoder for a byte-level vocabulary, and the bytes of each id; special tokens are ordinary text."""
     own, vocabulary = byte_alphabet(), _vocabulary(path, 256)
-    with open(path, encoding="utf-8") as file:
-        special = {t["content"] for t in json.load(file)["added_tokens"]}
+    special = _special_tokens(path)
     spelled = {bytes(own[c] for c in entry): k for entry, k in vocabulary.items() if entry not in special}
     return tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=spelled, special_tokens={}), sorted(spelled, key=spelled.get)
 
@@ -61,35 +68,38 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own, vocabulary = byte_alphabet(), _vocabulary(path, 512)
         ranks = {}
         for entry, k in vocabulary.items():
             ended = entry != WORD_END and entry.endswith(WORD_END)
             ranks[bytes(own[c] for c in entry.removesuffix(WORD_END if ended else "")) + b" " * ended] = k
+        special = _special_tokens(path)
+        self.path, self.size = path, max(*vocabulary.values(), *special.values()) + 1
         self._encoding = tiktoken.Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self._break = ranks[b"\n "]
         self._split = regex.compile(WORD_SPLIT + r"|\n")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._special = regex.compile("|".join(map(regex.escape, (t.content for t in self._tokenizer.get_added_tokens_decoder().values()))) or "(?!)")
-        self.size = self._tokenizer.get_vocab_size()
+        self._other = "|".join([_OTHER, *map(re.escape, special)])
+
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return Tokenizer.from_file(self.path)
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's ids start (one more entry than words)."""
-        plain = [bool(_LATIN.fullmatch(w)) and not self._special.search(w) for w in words]
-        other = [w for w, usual in zip(words, plain, strict=True) if not usual]
-        joined = "".join(f"{w if usual else ''}\n" for w, usual in zip(words, plain, strict=True))
-        ids = self._encoding.encode_to_numpy(" ".join([*self._split.findall(joined.lower()), ""])) if words else np.zeros(0, np.uint32)
+        odd = pc.match_substring_regex(words, self._other)
+        joined = "\n".join([*pc.if_else(odd, pa.scalar("", words.type), words).to_pylist(), ""])
+        ids = self._encoding.encode_to_numpy(" ".join([*self._split.findall(joined.lower()), ""])) if joined else np.zeros(0, np.uint32)
         breaks = np.flatnonzero(ids == self._break)
         starts = np.concatenate([[0], breaks - np.arange(len(breaks))]).astype(np.int64)
         ids = ids[ids != self._break]
-        if other:
-            odd = [e.ids for e in self._tokenizer.encode_batch_fast(other, add_special_tokens=False)]
-            at = np.flatnonzero(~np.array(plain))
-            sizes = np.fromiter(map(len, odd), np.int64, len(odd))
-            ids = np.insert(ids, np.repeat(starts[at], sizes), np.array([k for found in odd for k in found], np.uint32))
+        at = pc.indices_nonzero(odd).to_numpy()
+        if len(at):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words.take(pa.array(at)).to_pylist(), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.insert(ids, np.repeat(starts[at], sizes), np.array([k for own in found for k in own], np.uint32))
             starts[1:] += np.cumsum(np.bincount(at, sizes, len(words)).astype(np.int64))
         return ids, starts
 

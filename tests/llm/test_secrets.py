@@ -1,9 +1,10 @@
+import hashlib
 import random
 import re
 
 import pytest
 
-from changeloom.llm.secrets import BASE_KINDS, secrets
+from changeloom.llm.secrets import BASE_KINDS, run_secrets, secrets
 
 PATTERNS = {
     "assign": (r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -50,3 +51,14 @@ def test_only_unexplained_strings_are_added(spark, empty):
     at = rows[8][1].index(made_key(4))
     assert {k: spans for k, spans in found.items() if spans} == {12: [("novel", at, at + 32)]}
     assert secrets(empty).count() == 0
+
+
+def test_counts_and_hashes_follow_the_spans(spark, texts, tmp_path):
+    spark.createDataFrame(list(enumerate([None, "", *texts[:200]])), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in run_secrets(spark, str(tmp_path)).collect():
+        spans = [None, "", *texts][r.doc_id]
+        spans = plain_forms(spans)
+        assert [r[f"n_{kind}"] for kind in BASE_KINDS] == [sum(own == kind for *_, own in spans) for kind in BASE_KINDS]
+        known = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        assert r.base_sha256 == hashlib.sha256(known.encode()).hexdigest()
+        assert set(filter(None, known.split(","))) <= set(r.spans.split(","))

@@ -1,8 +1,7 @@
 import os
 import random
 
-import numpy as np
-import pytest
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from changeloom.llm.subwords import byte_level, word_encoder
@@ -21,10 +20,10 @@ def made_words(count=3000):
 
 def test_words_get_the_ids_of_the_tokenizer():
     path, words = os.path.join(FOLDER, "word_bpe_49k.json"), made_words()
-    ids, starts = word_encoder(path).encode(words)
+    ids, starts = word_encoder(path).encode(pa.array(words, pa.large_string()))
     expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == expected
-    assert [len(part) for part in word_encoder(path).encode([])] == [0, 1]
+    assert [len(part) for part in word_encoder(path).encode(pa.array([], pa.large_string()))] == [0, 1]
 
 
 def test_byte_level_texts_get_the_ids_of_the_tokenizer():
