@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -53,7 +52,8 @@ def coerce_long(v: Column, path: str) -> Column:
     return F.coalesce(whole, F.when(~F.isnan(d), d).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def coerce_text(v: Column, path: str) -> Column:
+def coerce_text(v: Column, path: str, written: Column | None = None) -> Column:
+    """Field at ``path`` of variant ``v`` as text; ``written`` is the JSON text of a number there."""
     x = F.variant_get(v, path, "variant")
     kind = F.schema_of_variant(x)
     return (
@@ -61,12 +61,6 @@ def coerce_text(v: Column, path: str) -> Column:
         .when(F.is_variant_null(x), F.lit("null"))
         .when(kind == "STRING", F.variant_get(x, "$", "string"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.to_json(x))
+        .otherwise(F.to_json(x) if written is None else F.coalesce(written, F.to_json(x)))
     )
 
-
-def decimals_as_double(df: DataFrame) -> DataFrame:
-    """Emit decimal columns as doubles (lossy, as a capture set to double mode does)."""
-    return df.select(
-        *[F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, T.DecimalType) else F.col(f.name) for f in df.schema.fields]
-    )

@@ -12,9 +12,9 @@ import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeloom.functions.envelope import TableSpec
-from pyspark.sql import types as T
 
 _WIRE_TYPES = {T.LongType: "double", T.DoubleType: "double", T.StringType: "string"}
 
@@ -28,7 +28,7 @@ def _connect_type(name: str, dtype: T.DataType) -> str:
 def key_schema(spec: TableSpec) -> dict:
     return {
         "type": "struct",
-        "fields": [{"type": "double", "optional": False, "field": spec.key}],
+        "fields": [{"type": "double", "optional": False, "field": key} for key in spec.keys],
         "optional": False,
         "name": f"{spec.topic}.Key",
     }
@@ -38,7 +38,7 @@ def value_schema(spec: TableSpec) -> dict:
     row = {
         "type": "struct",
         "fields": [
-            {"type": _connect_type(n, t), "optional": n != spec.key, "field": n} for n, t in spec.fields
+            {"type": _connect_type(n, t), "optional": n not in spec.keys, "field": n} for n, t in spec.fields
         ],
         "optional": True,
         "name": f"{spec.topic}.Value",
@@ -76,7 +76,8 @@ def _schema_lit(schema: dict) -> Column:
 
 
 def encode_key(spec: TableSpec, id_col: Column) -> Column:
-    payload = F.struct(id_col.cast("double").alias(spec.key))
+    fields = {key: id_col if len(spec.keys) == 1 else id_col[key] for key in spec.keys}
+    payload = F.struct(*[value.cast("double").alias(key) for key, value in fields.items()])
     return F.to_json(F.struct(_schema_lit(key_schema(spec)).alias("schema"), payload.alias("payload")))
 
 
@@ -116,3 +117,49 @@ def with_tombstones(records: DataFrame, op_col: str = "op") -> DataFrame:
     flags = F.when(F.col(op_col) == "d", F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     out = records.withColumn("tombstone", F.explode(flags))
     return out.withColumn("value", F.when(~F.col("tombstone"), F.col("value")))
+
+
+def captured_columns(table: DataFrame) -> DataFrame:
+    """A source table's columns as the capture writes them.
+
+    Decimals without a fraction of at most 18 digits become integers and all others the
+    nearest double, even where that loses digits; times become epoch milliseconds.
+    """
+    def column(field: T.StructField) -> Column:
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, T.DecimalType):
+            value = value.cast("bigint" if kind.scale == 0 and kind.precision <= 18 else "double")
+        elif isinstance(kind, T.TimestampType):
+            value = F.unix_millis(value)
+        return value.alias(field.name)
+
+    return table.select(*[column(field) for field in table.schema])
+
+
+_CONNECT_TYPES = {T.LongType: "int64", T.IntegerType: "int32", T.ShortType: "int16", T.DoubleType: "double", T.FloatType: "float", T.BooleanType: "boolean"}
+
+
+def _row_schema(schema: T.StructType, names: list[str], name: str, optional: bool) -> dict:
+    fields = [{"type": _CONNECT_TYPES.get(type(schema[n].dataType), "string"), "optional": optional, "field": n.upper()} for n in names]
+    return {"type": "struct", "fields": fields, "optional": optional, "name": name}
+
+
+def snapshot_records(table: DataFrame, topic: str, keys: list[str]) -> DataFrame:
+    """One snapshot record per row of any table: its captured columns, then ``key`` and ``value`` as JSON.
+
+    The topic's name ends in the schema and the table, and the embedded schema follows from the columns' types.
+    """
+    rows = captured_columns(table)
+    _, schema_name, name = topic.rsplit(".", 2)
+    key_fields = _row_schema(rows.schema, keys, f"{topic}.Key", False)
+    image = _row_schema(rows.schema, rows.columns, f"{topic}.Value", True)
+    whole = {"type": "struct", "fields": [image | {"field": "before"}, image | {"field": "after"}, {"type": "string", "optional": False, "field": "op"}], "optional": False, "name": f"{topic}.Envelope"}
+    after = F.struct(*[F.col(f"`{n}`").alias(n.upper()) for n in rows.columns])
+    source = F.struct(F.lit("true").alias("snapshot"), F.lit(schema_name).alias("schema"), F.lit(name).alias("table"))
+    payload = F.struct(F.lit(None).cast("string").alias("before"), after.alias("after"), source.alias("source"), F.lit("r").alias("op"))
+
+    def text(schema: dict, payload: Column) -> Column:
+        return F.to_json(F.struct(_schema_lit(schema).alias("schema"), payload.alias("payload")), {"ignoreNullFields": "false"})
+
+    key = text(key_fields, F.struct(*[F.col(f"`{k}`").alias(k.upper()) for k in keys]))
+    return rows.select(F.lit(topic).alias("topic"), "*", key.alias("key"), text(whole, payload).alias("value"))

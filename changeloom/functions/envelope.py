@@ -2,22 +2,22 @@
 
 A raw topic record holds ``{"schema": ..., "payload": envelope}`` where the
 envelope has ``before`` and ``after`` row images, a ``source`` block with the
-commit position, an operation code and a delivery time.  Decoding is one
-``from_json`` per record plus one per row image, all JVM-side; records that do
-not decode are kept apart with a reason instead of failing the job.
+commit position, an operation code and a delivery time.  Each value is parsed
+once, by one ``from_json``; the row images come out of it as variants, and a
+table's fields are taken from them by its ``TableSpec``.  Records that do not
+decode are kept apart with a reason instead of failing the job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
 OPS = ("r", "c", "u", "d")
 TABLE_TOPIC_PREFIX = "oracle.APPUSER."
 
@@ -27,13 +27,14 @@ class TableSpec:
     """A captured table: its topic, and its row fields with their output types.
 
     Numbers travel as JSON doubles on the wire, so every numeric field is read
-    as a double and then cast to its declared output type.
+    as a double and then cast to its declared output type; a timestamp travels
+    as epoch milliseconds.  ``keys`` are the fields that identify a row.
     """
 
     table: str
     topic: str
     fields: tuple[tuple[str, T.DataType], ...]
-    key: str = "ID"
+    keys: tuple[str, ...] = ("ID",)
 
     @property
     def image_type(self) -> T.StructType:
@@ -82,79 +83,60 @@ TABLES: dict[str, TableSpec] = {s.table: s for s in (EMPLOYEES, DEPARTMENTS, CUS
 TABLE_TOPICS = [s.topic for s in TABLES.values()]
 
 
-def _union_fields() -> dict[str, T.DataType]:
-    out: dict[str, T.DataType] = {}
-    for spec in TABLES.values():
-        for name, dtype in spec.fields:
-            out.setdefault(name, dtype)
-    return out
+# Each value is parsed as the first element of an array whose second one repeats the
+# value's hash.  Whatever follows the first JSON value in a text then breaks the array,
+# adds an element, or cuts the hash off; the parser alone would pass over it.
+_ENVELOPE = (
+    "array<struct<payload: struct<before: variant, after: variant, "
+    "source: struct<ts_ms: bigint, snapshot: string, schema: string, table: string, txId: string, scn: string, commit_scn: string>, "
+    "op: string, ts_ms: bigint>, whole: bigint>>"
+)
 
 
-_ALL_FIELDS = _union_fields()
-_STRING_FIELDS = sorted(n for n, t in _ALL_FIELDS.items() if isinstance(t, T.StringType))
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',{"whole":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
-# Wire schema of a row image: every field of every table, numbers as doubles.
-_IMAGE_WIRE = T.StructType(
-    [T.StructField(n, _S if isinstance(t, T.StringType) else _D) for n, t in _ALL_FIELDS.items()]
-    + [T.StructField(_CORRUPT, _S)]
-)
 
-# Wire schema of the envelope; images stay raw JSON text until their own parse.
-_ENVELOPE_WIRE = T.StructType(
-    [
-        T.StructField(
-            "payload",
-            T.StructType(
-                [
-                    T.StructField("before", _S),
-                    T.StructField("after", _S),
-                    T.StructField(
-                        "source",
-                        T.StructType(
-                            [
-                                T.StructField("ts_ms", _L),
-                                T.StructField("snapshot", _S),
-                                T.StructField("schema", _S),
-                                T.StructField("table", _S),
-                                T.StructField("txId", _S),
-                                T.StructField("scn", _S),
-                                T.StructField("commit_scn", _S),
-                            ]
-                        ),
-                    ),
-                    T.StructField("op", _S),
-                    T.StructField("ts_ms", _L),
-                ]
-            ),
-        ),
-        T.StructField(_CORRUPT, _S),
-    ]
-)
+def _is_whole(elements: Column, text: Column) -> Column:
+    """Whether the text was one JSON value, so that the array has it and the text's hash."""
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1))["whole"] == F.xxhash64(text)), F.lit(False))
 
-# A string field holding a number, boolean or container: Spark's JSON reader
-# would silently turn it into text, so it is caught on the compact image text.
-_NON_STRING_VALUE = "[{,]\"(" + "|".join(_STRING_FIELDS) + ")\":[^\"n]"
 
+def _union_fields(tables: Sequence[TableSpec]) -> dict[str, T.DataType]:
+    """Every field of the tables with its type, which must be the same in all of them."""
+    out: dict[str, T.DataType] = {}
+    for spec in tables:
+        for name, dtype in spec.fields:
+            if out.setdefault(name, dtype) != dtype:
+                raise ValueError(f"{name} of {spec.topic} has another type in a table parsed with it; parse them apart")
+    return out
 
-def _typed_image(parsed: Column, spec_fields: dict[str, T.DataType]) -> Column:
-    """Project a parsed wire image onto declared output types."""
-    return F.when(
-        parsed.isNotNull(),
-        F.struct(*[parsed[n].try_cast(t).alias(n) for n, t in spec_fields.items()]),
-    )
+
+def _field(image: Column, name: str, kind: str) -> Column:
+    return F.try_variant_get(image, f"$['{name}']", kind)
 
 
-# An image that is neither null nor an object, such as a text that holds JSON.
-_NO_OBJECT_IMAGE = r'"(before|after)"\s*:\s*[^n{\s]'
+def _typed_field(image: Column, name: str, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return _field(image, name, "string")
+    number = _field(image, name, "double")
+    return F.timestamp_millis(number.try_cast("bigint")) if isinstance(dtype, T.TimestampType) else number.try_cast(dtype)
 
 
-def _one_value(text: Column) -> Column:
-    """Whether a text is one JSON value: the parser would pass over what follows the first one."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+def _misfit(image: Column, name: str, dtype: T.DataType) -> Column:
+    """Whether a field holds neither null nor a value of its kind."""
+    kind = F.schema_of_variant(_field(image, name, "variant"))
+    fits = kind == "STRING" if isinstance(dtype, T.StringType) else kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return ~F.coalesce(fits | (kind == "VOID"), F.lit(True))
 
 
-def _image_fault(raw: Column, parsed: Column) -> Column:
-    return raw.isNotNull() & (parsed[_CORRUPT].isNotNull() | raw.rlike(_NON_STRING_VALUE))
+def _image(image: Column, fields: dict[str, T.DataType]) -> Column:
+    """An image's state (null if absent, else 'object', 'misfit' or 'other'), its JSON text and its typed fields."""
+    is_object = F.schema_of_variant(image).startswith("OBJECT")
+    misfit = reduce(Column.__or__, [_misfit(image, n, t) for n, t in fields.items()])
+    state = F.when(image.isNull() | F.is_variant_null(image), None).when(~is_object, "other").when(misfit, "misfit").otherwise("object")
+    typed = F.struct(*[_typed_field(image, n, t).alias(n) for n, t in fields.items()])
+    return F.struct(state.alias("state"), F.when(is_object, F.to_json(image)).alias("json"), F.when(is_object, typed).alias("row"))
 
 
 def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -167,46 +149,54 @@ def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def parse_changes(records: DataFrame, keep_value: bool = True) -> DataFrame:
+def open_envelopes(records: DataFrame) -> DataFrame:
+    """The records with their envelope's ``op``, ``seq``, ``before`` and ``after`` as variants, whatever the table.
+
+    ``reason`` says why a value is no envelope with a known operation.
+    """
+    value = F.col("value")
+    parsed = _once(records, F.from_json(_marked(value), _ENVELOPE), "_parsed")
+    first = F.get(F.col("_parsed"), F.lit(0))
+    p = first["payload"]
+    seq = F.coalesce(p["source"]["commit_scn"].try_cast("bigint"), p["source"]["scn"].try_cast("bigint"))
+    reason = F.when(~_is_whole(F.col("_parsed"), value) | p.isNull(), F.lit("not_json_envelope")).when(~F.coalesce(p["op"].isin(*OPS), F.lit(False)), F.lit("bad_op"))
+    return parsed.select(*records.columns, p["op"].alias("op"), seq.alias("seq"), p["before"].alias("before"), p["after"].alias("after"), reason.alias("reason"))
+
+
+def parse_changes(records: DataFrame, keep_value: bool = True, tables: Sequence[TableSpec] = tuple(TABLES.values())) -> DataFrame:
     """Parse record values into envelope columns and flag what cannot decode.
 
     Returns every input record with ``reason`` (null when the record decodes,
     ``'tombstone'`` for a null value) and, for decodable records, the change
     columns: ``tbl, schema_name, id, op, seq, scn, ts_ms, source_ts_ms,
     before_json, after_json, before_img, after_img``.  Images are structs over
-    the fields of all captured tables; ``typed_changes`` narrows them.  Each
-    value is parsed once, and each image once.
+    the fields of ``tables``; ``typed_changes`` narrows them.  ``id`` is the row's
+    key, a struct where several fields make it.  The tables must agree on their
+    keys and on the types of fields that they share.
     """
-    env = F.from_json(F.col("value"), _ENVELOPE_WIRE, _PARSE_OPTIONS)
-    p = F.col("_env.payload")
-    parsed = _once(records, env, "_env")
-    parsed = _once(
-        parsed,
-        F.struct(
-            F.from_json(p["before"], _IMAGE_WIRE, _PARSE_OPTIONS).alias("b"),
-            F.from_json(p["after"], _IMAGE_WIRE, _PARSE_OPTIONS).alias("a"),
-        ),
-        "_img",
-    )
-    typed_fields = dict(_ALL_FIELDS)
-    before_img = _typed_image(F.col("_img.b"), typed_fields)
-    after_img = _typed_image(F.col("_img.a"), typed_fields)
-    op = p["op"]
-    key = F.when(op == "d", before_img["ID"]).otherwise(after_img["ID"])
-    src = p["source"]
+    keys = {spec.keys for spec in tables}
+    if len(keys) != 1:
+        raise ValueError(f"tables with different keys need a parse each: {sorted(keys)}")
+    fields, value = _union_fields(tables), F.col("value")
+    parsed = _once(records, F.from_json(_marked(value), _ENVELOPE), "_parsed")
+    first = F.get(F.col("_parsed"), F.lit(0))
+    p = first["payload"]
+    parsed = _once(parsed, F.struct(_image(p["before"], fields).alias("b"), _image(p["after"], fields).alias("a")), "_img")
+    before, after, op, src = F.col("_img.b"), F.col("_img.a"), p["op"], p["source"]
+    named = [F.when(op == "d", before["row"][k]).otherwise(after["row"][k]).try_cast(dict(tables[0].fields)[k]).alias(k) for k in next(iter(keys))]
+    no_key = reduce(Column.__or__, [k.isNull() for k in named])
     scn = src["scn"].try_cast("bigint")
     seq = F.coalesce(src["commit_scn"].try_cast("bigint"), scn)
-    value = F.col("value")
     reason = (
         F.when(value.isNull(), F.lit("tombstone"))
         .when(F.trim(value) == "", F.lit("empty"))
-        .when(F.col("_env").isNull() | F.col("_env")[_CORRUPT].isNotNull() | ~_one_value(value), F.lit("not_json_envelope"))
+        .when(~_is_whole(F.col("_parsed"), value) | first.isNull(), F.lit("not_json_envelope"))
         .when(p.isNull(), F.lit("no_payload"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("bad_op"))
-        .when(value.rlike(_NO_OBJECT_IMAGE), F.lit("image_not_an_object"))
-        .when(_image_fault(p["before"], F.col("_img.b")), F.lit("bad_before_image"))
-        .when(_image_fault(p["after"], F.col("_img.a")), F.lit("bad_after_image"))
-        .when(key.isNull(), F.lit("no_row_id"))
+        .when((before["state"] == "other") | (after["state"] == "other"), F.lit("image_not_an_object"))
+        .when(before["state"] == "misfit", F.lit("bad_before_image"))
+        .when(after["state"] == "misfit", F.lit("bad_after_image"))
+        .when(no_key, F.lit("no_row_id"))
         .when(seq.isNull(), F.lit("no_log_position"))
     )
     kept = [c for c in records.columns if keep_value or c not in ("value", "key")]
@@ -215,31 +205,31 @@ def parse_changes(records: DataFrame, keep_value: bool = True) -> DataFrame:
         reason.alias("reason"),
         src["table"].alias("tbl"),
         src["schema"].alias("schema_name"),
-        key.alias("id"),
+        (named[0] if len(named) == 1 else F.struct(*named)).alias("id"),
         op.alias("op"),
         seq.alias("seq"),
         scn.alias("scn"),
         p["ts_ms"].alias("ts_ms"),
         src["ts_ms"].alias("source_ts_ms"),
-        p["before"].alias("before_json"),
-        p["after"].alias("after_json"),
-        before_img.alias("before_img"),
-        after_img.alias("after_img"),
+        before["json"].alias("before_json"),
+        after["json"].alias("after_json"),
+        before["row"].alias("before_img"),
+        after["row"].alias("after_img"),
     )
 
 
-def decoded(records: DataFrame, keep_value: bool = False) -> DataFrame:
+def decoded(records: DataFrame, keep_value: bool = False, tables: Sequence[TableSpec] = tuple(TABLES.values())) -> DataFrame:
     """Decodable change records (tombstones and rejects removed).
 
     The raw key and value text is dropped unless ``keep_value``: decoded rows
     are a fraction of the raw record size, which is what later shuffles carry.
     """
-    return parse_changes(records, keep_value).where(F.col("reason").isNull()).drop("reason")
+    return parse_changes(records, keep_value, tables).where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(records: DataFrame) -> DataFrame:
+def rejected(records: DataFrame, tables: Sequence[TableSpec] = tuple(TABLES.values())) -> DataFrame:
     """Non-null records that cannot be decoded, with their reason."""
-    return rejects(parse_changes(records))
+    return rejects(parse_changes(records, tables=tables))
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -276,8 +266,8 @@ def typed_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def table_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Decode one table's topic into typed changes."""
-    return typed_changes(decoded(records.where(F.col("topic") == spec.topic)), spec)
+    """Decode one table's topic into typed changes; any table will do, as its ``spec`` says how to read it."""
+    return typed_changes(decoded(records.where(F.col("topic") == spec.topic), tables=[spec]), spec)
 
 
 def parsed_table_changes(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -311,10 +301,10 @@ def decode_documents(records: DataFrame, schema: T.StructType, id_field: str) ->
     as the declared type; other fields that do not parse are null.  Output:
     ``topic, partition, offset, timestamp`` and the schema's fields.
     """
-    wire = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, _S)])
-    doc = F.from_json(F.col("value"), wire, _PARSE_OPTIONS)
-    is_object = F.ltrim(F.col("value")).startswith("{")
-    parsed = _once(records.where(F.col("value").isNotNull()), F.when(is_object & _one_value(F.col("value")), doc), "_doc")
-    return parsed.where(F.col("_doc").isNotNull() & F.col(f"_doc.{id_field}").isNotNull()).select(
+    wire = T.StructType([*schema.fields, T.StructField("whole", T.LongType())])
+    elements = _once(records.where(F.col("value").isNotNull()), F.from_json(_marked(F.col("value")), T.ArrayType(wire)), "_parsed")
+    is_object = F.ltrim(F.col("value")).startswith("{") & _is_whole(F.col("_parsed"), F.col("value"))
+    parsed = elements.withColumn("_doc", F.when(is_object, F.get(F.col("_parsed"), F.lit(0))))
+    return parsed.where(F.col(f"_doc.{id_field}").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", *[F.col(f"_doc.{f.name}").alias(f.name) for f in schema.fields]
     )

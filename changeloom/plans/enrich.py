@@ -14,8 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import CUSTOMERS, ORDERS, PRODUCTS, TableSpec, epoch_ms_to_ts, table_changes
+from changeloom.functions.envelope import CUSTOMERS, ORDERS, PRODUCTS, TableSpec, epoch_ms_to_ts, parsed_table_changes, table_changes
 from changeloom.operators.asof import lookup_join_asof
+from changeloom.plans.intake import parsed_once
 from changeloom.session import run_folder
 from changeloom.sinks.collections import sync_collection
 from changeloom.sources.topics import read_records
@@ -36,12 +37,16 @@ def _output(col: F.Column, name: str, spec: TableSpec) -> F.Column:
     return (epoch_ms_to_ts(col) if name.endswith("_TS") else col).alias(name)
 
 
-def enriched_events(records: DataFrame, fact: TableSpec, fact_fields: dict[str, str], lookups: list[Lookup]) -> DataFrame:
-    """Every fact change joined to all lookups in force, projected to the chosen fields."""
-    joined = table_changes(records, fact).where(F.col("after").isNotNull()).select("id", *_LOG, "op", "after")
+def enriched_events(records: DataFrame, fact: TableSpec, fact_fields: dict[str, str], lookups: list[Lookup], parsed: bool = False) -> DataFrame:
+    """Every fact change joined to all lookups in force, projected to the chosen fields.
+
+    With ``parsed`` the input is already a ``parse_changes`` result.
+    """
+    changes = parsed_table_changes if parsed else table_changes
+    joined = changes(records, fact).where(F.col("after").isNotNull()).select("id", *_LOG, "op", "after")
     for i, lk in enumerate(lookups):
         name = f"_lookup{i}"
-        versions = table_changes(records, lk.spec).where(F.col("after").isNotNull()).select(
+        versions = changes(records, lk.spec).where(F.col("after").isNotNull()).select(
             F.col("id").alias("ID"), *_LOG, F.struct(*[F.col(f"after.{f}").alias(f) for f in lk.fields]).alias(name)
         )
         joined = lookup_join_asof(joined, versions, F.col(f"after.{lk.fact_field}"), dim_key="ID", dim_col=name)
@@ -55,8 +60,9 @@ def run_enriched_sync(
     spark: SparkSession, base: str, fact: TableSpec, fact_fields: dict[str, str], lookups: list[Lookup], business_key: str, collection: str
 ) -> DataFrame:
     """Enrich ``fact`` with ``lookups`` and upsert documents by ``business_key``."""
-    docs = enriched_events(read_records(spark, base), fact, fact_fields, lookups)
     out = run_folder(spark, f"enriched_sync_{collection}")
+    parsed = parsed_once(read_records(spark, base), [fact, *[lookup.spec for lookup in lookups]], out)
+    docs = enriched_events(parsed, fact, fact_fields, lookups, parsed=True)
     names = [c for c in docs.columns if c not in _LOG]
     return sync_collection(spark, docs, f"{out}/{collection}", [business_key], _LOG).select(*names)
 

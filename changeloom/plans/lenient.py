@@ -23,10 +23,18 @@ def lenient_employee_fields(records: DataFrame) -> DataFrame:
     Unlike the typed decoder this keeps records whose images have wrong field
     types: coercion, not rejection, is what is being reported.
     """
-    p = parse_changes(records.where(F.col("topic") == EMPLOYEES.topic), keep_value=False)
-    p = p.where(F.col("reason").isNull() | F.col("reason").isin("bad_op", "bad_before_image", "bad_after_image", "no_row_id", "no_log_position"))
+    p = parse_changes(records.where(F.col("topic") == EMPLOYEES.topic), tables=[EMPLOYEES])
+    coercible = ["bad_op", "image_not_an_object", "bad_before_image", "bad_after_image", "no_row_id", "no_log_position"]
+    p = p.where(F.col("reason").isNull() | F.col("reason").isin(*coercible))
     p = p.where(F.ltrim(F.col("after_json")).startswith("{"))
     v = image_variant(F.col("after_json"))
+    image = F.from_json("value", "payload struct<after: string>")["payload"]["after"]
+
+    def written(name: str) -> F.Column:
+        """How a number is written in the image's own text, since variants hold numbers by value."""
+        found = F.regexp_extract(image, rf'[{{,]\s*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        return F.when(found != "", found)
+
     # Coerce first, then de-duplicate the slim rows.
     return p.select(
         "partition",
@@ -34,8 +42,8 @@ def lenient_employee_fields(records: DataFrame) -> DataFrame:
         "op",
         coerce_int_key(v, "$.ID").alias("id_key"),
         coerce_int_key(v, "$.DEPT_ID").alias("dept_key"),
-        coerce_text(v, "$.NAME").alias("name_text"),
-        coerce_text(v, "$.EMAIL").alias("email_text"),
+        coerce_text(v, "$.NAME", written("NAME")).alias("name_text"),
+        coerce_text(v, "$.EMAIL", written("EMAIL")).alias("email_text"),
         coerce_long(v, "$.SALARY").alias("salary_long"),
     ).dropDuplicates(["partition", "offset"])
 

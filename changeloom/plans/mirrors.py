@@ -21,15 +21,16 @@ from changeloom.functions.envelope import (
     PRODUCTS,
     TableSpec,
     epoch_ms_to_ts,
-    rejected,
+    parsed_table_changes,
     table_changes,
     utc_date,
 )
 from changeloom.operators.latest import apply_changes, latest_by_key
 from changeloom.operators.sequence import number_in_log_order
+from changeloom.plans.intake import parsed_once
 from changeloom.session import run_folder
 from changeloom.sinks.collections import read_collection, upsert, write_table
-from changeloom.sources.topics import RECORD_ID, read_records
+from changeloom.sources.topics import read_records
 
 MIRROR_ORDER = ["seq", "offset", "partition"]
 
@@ -140,10 +141,9 @@ def mirror_daily_merges(spark: SparkSession, records: DataFrame, first_day: dt.d
 
 def run_direct_sync(spark: SparkSession, base: str, spec: TableSpec) -> DataFrame:
     """Skip tombstones, decode, quarantine rejects, apply changes by key, write the mirror."""
-    records = read_records(spark, base).where(F.col("topic") == spec.topic)
+    records = read_records(spark, base)
     out = run_folder(spark, f"direct_sync_{spec.table.lower()}")
-    write_table(rejected(records).dropDuplicates(RECORD_ID), f"{out}/quarantine")
-    changes = table_changes(records, spec)
+    changes = parsed_table_changes(parsed_once(records, [spec], out), spec)
     docs = changes.select(F.col("id").alias("_key"), *image_columns(spec, "after"), "op", *MIRROR_ORDER)
     path = f"{out}/{spec.table.lower()}"
     upsert(docs, path, ["_key"], MIRROR_ORDER, deleted=F.col("op") == "d")
@@ -167,5 +167,3 @@ def run_mirror_daily_merges(spark: SparkSession, base: str, first_day: str, last
     out = run_folder(spark, "mirror_daily_merges")
     return mirror_daily_merges(spark, read_records(spark, base), dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day), out)
 
-
-TABLE_SPECS = {"employees": EMPLOYEES, "departments": DEPARTMENTS, "customers": CUSTOMERS, "products": PRODUCTS, "orders": ORDERS}

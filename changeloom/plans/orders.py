@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import CUSTOMERS, ORDERS, PRODUCTS, epoch_ms_to_ts, table_changes, utc_date
+from changeloom.functions.envelope import CUSTOMERS, ORDERS, PRODUCTS, TableSpec, epoch_ms_to_ts, parsed_table_changes, table_changes, utc_date
 from changeloom.operators.asof import lookup_join_asof
 from changeloom.operators.latest import latest_by_key
 from changeloom.operators.sequence import previous_in_log_order
+from changeloom.plans.intake import parsed_once
 from changeloom.plans.mirrors import direct_sync
 from changeloom.session import run_folder
 from changeloom.sinks.collections import read_collection, sync_collection, upsert
@@ -38,20 +39,16 @@ ORDER_STATUSES = ["NEW", "PAID", "PACKED", "SHIPPED", "DELIVERED", "CANCELLED"]
 _LOG = ["seq", "offset", "partition"]
 
 
-def _versions(records: DataFrame, spec, fields: list[str], name: str) -> DataFrame:
-    ch = table_changes(records, spec).where(F.col("after").isNotNull())
+def _versions(parsed: DataFrame, spec: TableSpec, fields: list[str], name: str) -> DataFrame:
+    ch = parsed_table_changes(parsed, spec).where(F.col("after").isNotNull())
     return ch.select(F.col("id").alias("ID"), *_LOG, F.struct(*[F.col(f"after.{f}").alias(f) for f in fields]).alias(name))
 
 
-def order_events(records: DataFrame) -> DataFrame:
-    return table_changes(records, ORDERS).where(F.col("after").isNotNull()).select("id", *_LOG, "op", "after")
-
-
-def enriched_order_events(records: DataFrame) -> DataFrame:
-    """Every order change joined to the customer and product versions in force."""
-    orders = order_events(records)
-    cust = _versions(records, CUSTOMERS, ["ID", "NAME", "SEGMENT"], "cust")
-    prod = _versions(records, PRODUCTS, ["ID", "NAME", "PRICE"], "prod")
+def enriched_order_events(parsed: DataFrame) -> DataFrame:
+    """Every order change joined to the customer and product versions in force, from a ``parse_changes`` result."""
+    orders = parsed_table_changes(parsed, ORDERS).where(F.col("after").isNotNull()).select("id", *_LOG, "op", "after")
+    cust = _versions(parsed, CUSTOMERS, ["ID", "NAME", "SEGMENT"], "cust")
+    prod = _versions(parsed, PRODUCTS, ["ID", "NAME", "PRICE"], "prod")
     with_cust = lookup_join_asof(orders, cust, F.col("after.CUSTOMER_ID"), dim_key="ID", dim_col="cust")
     both = lookup_join_asof(with_cust, prod, F.col("after.PRODUCT_ID"), dim_key="ID", dim_col="prod")
     return both.select(
@@ -71,21 +68,17 @@ def enriched_order_events(records: DataFrame) -> DataFrame:
     )
 
 
-def enriched_orders_asof(records: DataFrame) -> DataFrame:
-    return latest_by_key(enriched_order_events(records), ["orderId"])
+def enriched_orders_asof(parsed: DataFrame) -> DataFrame:
+    """The latest joined change of every order."""
+    return latest_by_key(enriched_order_events(parsed), ["orderId"])
 
 
-def deleted_orders(records: DataFrame) -> DataFrame:
+def deleted_orders(parsed: DataFrame) -> DataFrame:
     """Orders whose last decodable change in log order is a delete."""
-    last = latest_by_key(table_changes(records, ORDERS).select("id", "op", *_LOG), ["id"])
+    last = latest_by_key(parsed_table_changes(parsed, ORDERS).select("id", "op", *_LOG), ["id"])
     return last.where(F.col("op") == "d").select(F.col("id").alias("orderId"))
 
 
-def order_documents_with_deletes(records: DataFrame) -> DataFrame:
-    docs = enriched_orders_asof(records)
-    return docs.join(deleted_orders(records), "orderId", "left_anti")
-
-
 def order_documents_current(records: DataFrame) -> DataFrame:
     """Live orders left-joined to live customers and products (current states)."""
     orders = direct_sync(records, ORDERS)
@@ -162,15 +155,15 @@ def product_price_history(records: DataFrame) -> DataFrame:
 
 def run_enriched_orders_asof(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "enriched_orders")
-    docs = enriched_order_events(read_records(spark, base))
+    docs = enriched_order_events(parsed_once(read_records(spark, base), [ORDERS, CUSTOMERS, PRODUCTS], out))
     return sync_collection(spark, docs, f"{out}/orders", ["orderId"], _LOG).select(*ORDER_DOC_COLUMNS)
 
 
 def run_order_documents_with_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Enriched documents with the documents of deleted orders removed from the collection."""
-    records = read_records(spark, base)
     out = run_folder(spark, "order_documents_with_deletes")
     path = f"{out}/orders"
-    events = enriched_order_events(records).join(deleted_orders(records).withColumn("_gone", F.lit(True)), "orderId", "left")
+    parsed = parsed_once(read_records(spark, base), [ORDERS, CUSTOMERS, PRODUCTS], out)
+    events = enriched_order_events(parsed).join(deleted_orders(parsed).withColumn("_gone", F.lit(True)), "orderId", "left")
     upsert(events, path, ["orderId"], _LOG, deleted=F.col("_gone").isNotNull())
     return read_collection(spark, path, ["orderId"]).select(*ORDER_DOC_COLUMNS)

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, parsed_table_changes, rejected, table_changes
+from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, parsed_table_changes, table_changes
 from changeloom.operators.asof import lookup_join_asof, lookup_join_static
 from changeloom.operators.latest import latest_by_key
+from changeloom.plans.intake import parsed_once
 from changeloom.session import read_table, run_folder
 from changeloom.sinks.collections import read_collection, sync_collection, upsert, write_table
 from changeloom.sources.topics import read_records
@@ -66,10 +67,13 @@ def profile_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def employee_profiles(records: DataFrame, max_seq: int | None = None) -> DataFrame:
-    """Latest profile per employee with the department as of that change."""
-    emp = employee_facts(records)
-    depts = department_versions(records)
+def employee_profiles(records: DataFrame, max_seq: int | None = None, parsed: bool = False) -> DataFrame:
+    """Latest profile per employee with the department as of that change.
+
+    With ``parsed`` the input is already a ``parse_changes`` result.
+    """
+    emp = employee_facts(records, parsed)
+    depts = department_versions(records, parsed)
     if max_seq is not None:
         emp = emp.where(F.col("seq") <= max_seq)
         depts = depts.where(F.col("seq") <= max_seq)
@@ -193,9 +197,7 @@ def run_employee_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Decode both topics, quarantine rejects, upsert profiles by employeeId."""
     records = read_records(spark, base)
     out = run_folder(spark, "employee_profiles")
-    topics = [EMPLOYEES.topic, DEPARTMENTS.topic]
-    write_table(rejected(records.where(F.col("topic").isin(*topics))).dropDuplicates(["topic", "partition", "offset"]), f"{out}/quarantine")
-    docs = employee_profiles(records)
+    docs = employee_profiles(parsed_once(records, [EMPLOYEES, DEPARTMENTS], out), parsed=True)
     return sync_collection(spark, docs, f"{out}/employeeProfiles", ["employeeId"], ["seq", "offset", "partition"]).select(*PROFILE_COLUMNS)
 
 

@@ -113,16 +113,15 @@ def _parsed_once(fn: Callable[[DataFrame, int], None], topics: list[str]) -> Cal
     return wrapped
 
 
-def _stored_before(spark: SparkSession, path: str, batch_id: int, only_previous: bool = False) -> DataFrame | None:
+def stored_before(spark: SparkSession, path: str, batch_id: int, only_previous: bool = False) -> DataFrame | None:
     """Rows of a per-batch collection written by batches before ``batch_id``.
 
     With ``only_previous`` just the rows of batch ``batch_id - 1``.
     """
-    rows = written(spark, path)
+    rows = written(spark, path, before=batch_id)
     if rows is None:
         return None
-    cond = (F.col("batch") == batch_id - 1) if only_previous else (F.col("batch") < batch_id)
-    return rows.where(cond).drop("batch")
+    return rows.where(F.col("batch") == batch_id - 1).drop("batch") if only_previous else rows.drop("batch")
 
 
 # Mirrors and business-key upserts
@@ -144,11 +143,6 @@ def read_mirror(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return read_collection(spark, f"{folder}/{spec.table.lower()}", ["_key"]).select(*spec.field_names)
 
 
-def stream_mirror(spark: SparkSession, stream: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
-    run_batches(stream.where(F.col("topic") == spec.topic), mirror_batches(spec, folder), f"{folder}/_checkpoint")
-    return read_mirror(spark, folder, spec)
-
-
 def routes_batches(routes: list[dict], folder: str) -> Callable[[DataFrame, int], None]:
     """Apply one batch to every mirror route's collection (one folder per db and collection)."""
     mirror_routes = [r for r in routes if r["write_mode"] == "mirror"]
@@ -271,27 +265,27 @@ def _lookup_state(spark: SparkSession, path: str, batch_id: int, key: str, dim_c
     it, not the whole history.
     """
     if every_version:
-        prior = _stored_before(spark, path, batch_id)
+        prior = stored_before(spark, path, batch_id)
         return None if prior is None else prior.select(key, *LOG, dim_col)
     if batch_id == 0:
         return None
     parts, snap = [], -1
-    snapshots = written(spark, _snapshot_path(path))
+    snapshots = written(spark, _snapshot_path(path), before=batch_id)
     if snapshots is not None:
-        found = snapshots.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        found = snapshots.agg(F.max("batch")).first()[0]
         if found is not None:
             snap = found
             parts.append(snapshots.where(F.col("batch") == snap).select(key, *LOG, dim_col))
-    recent = written(spark, path)
+    recent = written(spark, path, before=batch_id)
     if recent is not None:
-        parts.append(recent.where((F.col("batch") > snap) & (F.col("batch") < batch_id)).select(key, *LOG, dim_col))
+        parts.append(recent.where(F.col("batch") > snap).select(key, *LOG, dim_col))
     if not parts:
         return None
     prior = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return latest_by_key(prior, [key], LOG).select(key, *LOG, dim_col)
 
 
-def _with_state(
+def with_state(
     spark: SparkSession,
     versions: DataFrame,
     path: str,
@@ -311,7 +305,7 @@ def _with_state(
     return versions if prior is None else versions.unionByName(prior)
 
 
-def _store_versions(
+def store_versions(
     versions: DataFrame,
     path: str,
     batch_id: int,
@@ -323,7 +317,7 @@ def _store_versions(
     """Store the batch's lookup versions; on snapshot batches also the latest state.
 
     ``state`` is this batch's versions together with the earlier state (what
-    ``_with_state`` returned); its latest row per key is the snapshot.
+    ``with_state`` returned); its latest row per key is the snapshot.
     """
     if every_version:
         write_batch(versions, path, batch_id)
@@ -349,11 +343,11 @@ def profile_batches(
     def fn(parsed: DataFrame, batch_id: int) -> None:
         write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
         versions = department_versions(parsed, parsed=True)
-        dims = _with_state(spark, versions, dept_path, batch_id, "ID", "dept", retry_unmatched, compact_every)
+        dims = with_state(spark, versions, dept_path, batch_id, "ID", "dept", retry_unmatched, compact_every)
         emp = employee_facts(parsed, parsed=True).where(F.col("after.DEPT_ID").isNotNull())
         if retry_unmatched and batch_id > 0:
             # The previous batch's pending table carries every change still unmatched.
-            earlier = _stored_before(spark, pending_path, batch_id, only_previous=True)
+            earlier = stored_before(spark, pending_path, batch_id, only_previous=True)
             if earlier is not None:
                 emp = emp.unionByName(earlier.select(*emp.columns))
         joined = lookup_join_asof(emp, dims, F.col("after.DEPT_ID"), dim_key="ID", dim_col="dept", how="left" if retry_unmatched else "inner")
@@ -361,7 +355,7 @@ def profile_batches(
             write_batch(joined.where(F.col("dept").isNull()).drop("dept"), pending_path, batch_id)
             joined = joined.where(F.col("dept").isNotNull())
         upsert(profile_rows(joined), f"{folder}/employeeProfiles", ["employeeId"], LOG, batch_id=batch_id)
-        _store_versions(versions, dept_path, batch_id, "ID", retry_unmatched, dims, compact_every)
+        store_versions(versions, dept_path, batch_id, "ID", retry_unmatched, dims, compact_every)
 
     return _parsed_once(fn, [EMPLOYEES.topic, DEPARTMENTS.topic])
 
@@ -385,8 +379,8 @@ def order_batches(spark: SparkSession, folder: str, compact_every: int = COMPACT
         cust = _versions(parsed, CUSTOMERS, ["ID", "NAME", "SEGMENT"], "cust")
         prod = _versions(parsed, PRODUCTS, ["ID", "NAME", "PRICE"], "prod")
         orders = parsed_table_changes(parsed, ORDERS).where(F.col("after").isNotNull()).select("id", *LOG, "op", "after")
-        cust_state = _with_state(spark, cust, cust_path, batch_id, "ID", "cust", compact_every=compact_every)
-        prod_state = _with_state(spark, prod, prod_path, batch_id, "ID", "prod", compact_every=compact_every)
+        cust_state = with_state(spark, cust, cust_path, batch_id, "ID", "cust", compact_every=compact_every)
+        prod_state = with_state(spark, prod, prod_path, batch_id, "ID", "prod", compact_every=compact_every)
         with_cust = lookup_join_asof(orders, cust_state, F.col("after.CUSTOMER_ID"), dim_col="cust")
         both = lookup_join_asof(with_cust, prod_state, F.col("after.PRODUCT_ID"), dim_col="prod")
         docs = both.select(
@@ -405,8 +399,8 @@ def order_batches(spark: SparkSession, folder: str, compact_every: int = COMPACT
             *LOG,
         )
         upsert(docs, f"{folder}/orders", ["orderId"], LOG, batch_id=batch_id)
-        _store_versions(cust, cust_path, batch_id, "ID", state=cust_state, compact_every=compact_every)
-        _store_versions(prod, prod_path, batch_id, "ID", state=prod_state, compact_every=compact_every)
+        store_versions(cust, cust_path, batch_id, "ID", state=cust_state, compact_every=compact_every)
+        store_versions(prod, prod_path, batch_id, "ID", state=prod_state, compact_every=compact_every)
 
     return _parsed_once(fn, [ORDERS.topic, CUSTOMERS.topic, PRODUCTS.topic])
 

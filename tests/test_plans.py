@@ -3,7 +3,7 @@
 import pytest
 
 from changeloom.plans import changes, enrich, lenient, mirrors, orders, profiles, shipments, topics
-from changeloom.functions.envelope import ORDERS, PRODUCTS
+from changeloom.functions.envelope import ORDERS, PRODUCTS, parse_changes
 from changeloom.session import read_table
 from changeloom.sources.topics import read_records
 
@@ -18,7 +18,7 @@ JOBS = {
     "employee_profiles": lambda r, s, d: profiles.employee_profiles(r),
     "employee_profiles_with_deletes": lambda r, s, d: profiles.employee_profiles_with_deletes(r),
     "stale_profiles": lambda r, s, d: profiles.stale_profiles(r),
-    "enriched_orders_asof": lambda r, s, d: orders.enriched_orders_asof(r),
+    "enriched_orders_asof": lambda r, s, d: orders.enriched_orders_asof(parse_changes(r)),
     "order_documents_current": lambda r, s, d: orders.order_documents_current(r),
     "product_price_history": lambda r, s, d: orders.product_price_history(r),
     "direct_sync_products": lambda r, s, d: mirrors.direct_sync(r, PRODUCTS),
@@ -50,7 +50,7 @@ def test_table_scans_are_filtered_and_pruned(spark, data_dir):
 def test_each_value_is_parsed_once(spark, data_dir):
     plan = _plan(mirrors.direct_sync(read_records(spark, data_dir), PRODUCTS))
     # One envelope parse per record (inside a Generate), never copied into filters.
-    assert plan.count("from_json(StructField(payload") == 1
+    assert plan.count("from_json(ArrayType") + plan.count("from_json(StructField(payload") == 1
 
 
 def test_static_lookup_join_is_an_equi_join(spark, data_dir):

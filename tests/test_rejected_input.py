@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from changeloom.functions.coerce import coerce_int_key, coerce_long, image_variant
 from changeloom.functions.envelope import EMPLOYEES, decode_documents, parse_changes
 from changeloom.plans.changes import schema_history
+from changeloom.plans.lenient import lenient_employee_fields
 from changeloom.plans.topics import document_ids, mirror_all_routes
 from changeloom.sinks.collections import sync_collection
 
@@ -25,14 +26,28 @@ def envelope(**changed):
 
 
 def test_values_that_are_no_clean_envelope_are_rejected(spark):
-    values = [envelope(), envelope() + " xyz", envelope(before=""), envelope(after=json.dumps(GOOD["after"]))]
+    trailing = [envelope() + end for end in (" xyz", "] xyz", "}", ', "x": 1', "," + envelope())]
+    values = [envelope(), *trailing, envelope(before=""), envelope(after=json.dumps(GOOD["after"]))]
     reasons = [r.reason for r in parse_changes(records(spark, *values)).orderBy("offset").collect()]
-    assert reasons == [None, "not_json_envelope", "image_not_an_object", "image_not_an_object"]
+    assert reasons == [None, *["not_json_envelope"] * len(trailing), "image_not_an_object", "image_not_an_object"]
+
+
+def test_other_fields_may_be_called_like_an_image(spark):
+    source = GOOD["source"] | {"before": "x", "after": 5}
+    value = json.dumps({"before": "text", "schema": {"after": 1}, "payload": GOOD | {"source": source}})
+    assert [r.reason for r in parse_changes(records(spark, value)).collect()] == [None]
+
+
+def test_lenient_fields_keep_how_numbers_are_written(spark):
+    values = [envelope(after={"ID": 1.0}).replace('{"ID": 1.0}', '{"ID": 1.0, "NAME": %s, "EMAIL": %s}' % pair) for pair in (("7.0", "1e3"), ("null", "[1]"), ('"7.0"', "true"))]
+    values.append(envelope(before=""))
+    found = lenient_employee_fields(records(spark, *values)).orderBy("offset").collect()
+    assert [(r.name_text, r.email_text) for r in found] == [("7.0", "1e3"), ("null", ""), ("7.0", "true"), ("Ann", "")]
 
 
 def test_documents_followed_by_text_are_skipped(spark):
     schema = T.StructType([T.StructField("shipmentId", T.LongType())])
-    found = decode_documents(records(spark, '{"shipmentId": 3}', '{"shipmentId": 4} xyz'), schema, "shipmentId")
+    found = decode_documents(records(spark, '{"shipmentId": 3}', '{"shipmentId": 4} xyz', '{"shipmentId": 5}] xyz'), schema, "shipmentId")
     assert [r.shipmentId for r in found.collect()] == [3]
 
 
