@@ -31,7 +31,7 @@ from changeloom.session import read_table
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 WIDE = 16  # tokens of a group beyond which equal ones are counted before they are linked
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20  # of text that is aligned at once; a task's memory grows with it
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -217,6 +217,7 @@ def _aligned(paths: tuple[str, str]):
             row = aligned_texts(part["id"], part["text"], paths)
             yield row.add_column(0, "chunk", pa.array([chunk], pa.int64()))
             chunk += 1
+        pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
     return run
 
