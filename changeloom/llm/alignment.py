@@ -29,6 +29,7 @@ from changeloom.llm.subwords import byte_level
 from changeloom.llm.text import chunks, is_space, utf8
 from changeloom.session import read_table
 
+LINKS = ["link_ends", "link_pair", "link_times"]
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 WIDE = 16  # tokens of a group beyond which equal ones are counted before they are linked
 CHUNK_BYTES = 1 << 20  # of text that is aligned at once; a task's memory grows with it
@@ -171,13 +172,18 @@ def aligned_passages(spelled: pa.Array, paths: tuple[str, str]) -> tuple[pa.Tabl
     return pa.table({"good": good, **sizes, "groups": spelled_groups}), linked
 
 
-def _row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """One row that holds each array as a list."""
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in columns.values()], list(columns))
+def _first(value: np.ndarray | pa.Array, rows: int) -> pa.Array:
+    """A column whose first row holds the value, an array as a list and numbers as bytes; the other rows are null."""
+    if isinstance(value, pa.Array):
+        return pa.ListArray.from_arrays(pa.array([0, *[len(value)] * rows], pa.int32()), value, mask=pa.array([False, *[True] * (rows - 1)]))
+    return pa.array([value.tobytes(), *[None] * (rows - 1)], pa.binary())
 
 
 def aligned_texts(ids: pa.Array, texts: pa.Array, paths: tuple[str, str]) -> pa.RecordBatch:
-    """One row with the counts of every text, its passages, their links, and in how many texts each pair of ids is linked."""
+    """A row per text with its counts and passages.
+
+    The first row also holds the passages' links, and in how many texts each pair of ids is linked.
+    """
     found, at = passages(texts)
     coded = found.dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
@@ -194,28 +200,28 @@ def aligned_texts(ids: pa.Array, texts: pa.Array, paths: tuple[str, str]) -> pa.
     seen = pa.table({"text": np.repeat(np.arange(len(texts)), np.diff(at)), "passage": codes}).group_by(["text", "passage"], use_threads=False).aggregate([])
     linked = seen.join(own, "passage", join_type="inner", use_threads=False).select(["text", "pair"]).group_by(["text", "pair"], use_threads=False).aggregate([])
     documents = np.bincount(linked["pair"].to_numpy(), minlength=len(pairs.dictionary))
-    return _row(
-        {
-            "id": ids,
-            **sums,
-            "groups_sha256": pa.array(digests, pa.string()),
-            "passages": pa.array(codes, pa.int32()),
-            "ends": pa.array(at[1:], pa.int32()),
-            "link_ends": pa.array(np.searchsorted(links["passage"].to_numpy(), np.arange(len(table)), side="right"), pa.int32()),
-            "link_pair": pairs.indices,
-            "link_times": links["times"].combine_chunks(),
-            "pairs": pairs.dictionary,
-            "documents": pa.array(documents, pa.int64()),
-        }
-    )
+    numbers, rows = codes.astype(np.int32), len(texts)
+    link_ends = np.searchsorted(links["passage"].to_numpy(), np.arange(len(table)), side="right")
+    columns = {
+        "id": ids,
+        **sums,
+        "groups_sha256": pa.array(digests, pa.string()),
+        "passages": pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(numbers)]),
+        "link_ends": _first(link_ends.astype(np.int64), rows),
+        "link_pair": _first(pairs.indices.to_numpy().astype(np.int64), rows),
+        "link_times": _first(links["times"].to_numpy(), rows),
+        "pairs": _first(pairs.dictionary, rows),
+        "documents": _first(pa.array(documents, pa.int64()), rows),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def _aligned(paths: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 33
         for part in chunks(batches, limit=CHUNK_BYTES):
-            row = aligned_texts(part["id"], part["text"], paths)
-            yield row.add_column(0, "chunk", pa.array([chunk], pa.int64()))
+            rows = aligned_texts(part["id"], part["text"], paths)
+            yield rows.add_column(0, "chunk", pa.array(np.full(len(rows), chunk)))
             chunk += 1
         pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
@@ -223,17 +229,17 @@ def _aligned(paths: tuple[str, str]):
 
 
 def align(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per chunk of texts with all that ``link_counts`` and ``scored_links`` need, written to the shared folder."""
+    """The texts' own counts with all that ``link_counts`` and ``scored_links`` need, written to the shared folder."""
     kind = docs.schema[id_col].dataType.simpleString()
-    lists = [("id", kind), *((name, "long") for name in COUNTS), ("groups_sha256", "string")]
-    lists += [(name, "int") for name in ("passages", "ends", "link_ends", "link_pair")] + [(name, "long") for name in ("link_times", "pairs", "documents")]
+    columns = ["chunk long", f"id {kind}", *(f"{name} long" for name in COUNTS), "groups_sha256 string", "passages binary"]
+    columns += [*(f"{name} binary" for name in LINKS), "pairs array<long>", "documents array<long>"]
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return stored(plain.mapInArrow(_aligned((byte_path, piece_path)), ", ".join(["chunk long", *(f"{name} array<{own}>" for name, own in lists)])), "aligned-texts")
+    return stored(plain.mapInArrow(_aligned((byte_path, piece_path)), ", ".join(columns)), "aligned-texts")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``pair``, its ids ``a`` and ``b``, in how many documents they are linked, and whether no other ``b`` is linked with ``a`` in more."""
-    partial = aligned.select(F.explode(F.arrays_zip("pairs", "documents")).alias("own"))
+    partial = aligned.where(F.col("pairs").isNotNull()).select(F.explode(F.arrays_zip("pairs", "documents")).alias("own"))
     merged = partial.groupBy(F.col("own.pairs").alias("pair")).agg(F.sum("own.documents").alias("documents"))
     merged = stored(merged.select("pair", F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b"), "documents"), "link-counts")
     most = merged.groupBy("a").agg(F.max("documents").alias("most"))
@@ -241,27 +247,35 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up each text's scores; the links of a chunk come before its texts."""
+    scores: list[np.ndarray] = []
     for batch in batches:
-        for row in range(len(batch)):
-            own = {name: batch[name][row].values for name in batch.schema.names if name != "chunk"}
-            pair, times = own["link_pair"].to_numpy(), own["link_times"].to_numpy()
-            columns = [own[name] for name in ("id", *COUNTS)]
-            for name in ("best", "count"):
-                each = _per(own[name].to_numpy()[pair] * times, np.append(0, own["link_ends"].to_numpy()))
-                columns.append(pa.array(_per(each[own["passages"].to_numpy()], np.append(0, own["ends"].to_numpy()))))
-            yield pa.RecordBatch.from_arrays([*columns, own["groups_sha256"]], ["id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
+        start = 0
+        for head in [*pc.indices_nonzero(pc.is_valid(batch["link_ends"])).to_pylist(), len(batch)]:
+            part = batch.slice(start, head - start)
+            if len(part):
+                data, bounds = utf8_bytes(part["passages"].cast(pa.large_binary()))
+                codes = np.frombuffer(data.tobytes(), np.int32)
+                sums = [pa.array(_per(each[codes], bounds // 4)) for each in scores]
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in ("id", *COUNTS)), *sums, part["groups_sha256"]], ["id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
+            if head < len(batch):
+                ends, pair, times = (np.frombuffer(batch[name][head].as_buffer(), np.int64) for name in LINKS)
+                scores = [_per(batch[name][head].values.to_numpy()[pair] * times, np.append(0, ends)) for name in ("best", "count")]
+            start = head + 1
 
 
 def scored_links(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per document its counts, how many of its links are their ``a`` id's most usual ones, and the sum of its links' counts."""
     wanted = aligned.select("chunk", F.posexplode("pairs").alias("place", "pair")).join(counts, "pair")
-    found = wanted.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("place", "documents", F.col("best").cast("long").alias("best")))).alias("own"))
-    rows = aligned.drop("pairs", "documents").join(found, "chunk", "left").withColumns(
-        {"best": F.coalesce("own.best", F.array().cast("array<long>")), "count": F.coalesce("own.documents", F.array().cast("array<long>"))}
-    )
-    kind = aligned.schema["id"].dataType.elementType.simpleString()
-    columns = ", ".join(["id " + kind, *(f"{name} long" for name in [*COUNTS, "n_best", "count_sum"]), "groups_sha256 string"])
-    return rows.drop("own").mapInArrow(_scored, columns).withColumnRenamed("id", id_col)
+    own = F.array_sort(F.collect_list(F.struct("place", "documents", F.col("best").cast("long").alias("best"))))
+    found = wanted.groupBy("chunk").agg(own.alias("own")).select("chunk", F.col("own.best").alias("best"), F.col("own.documents").alias("count"))
+    none = F.array().cast("array<long>")
+    heads = aligned.where(F.col("link_ends").isNotNull()).select("chunk", *LINKS).join(found, "chunk", "left")
+    heads = heads.withColumns({name: F.coalesce(name, none) for name in ("best", "count")})
+    texts = aligned.select("chunk", "id", *COUNTS, "groups_sha256", "passages")
+    rows = heads.unionByName(texts, allowMissingColumns=True).repartition("chunk").sortWithinPartitions("chunk", F.col("link_ends").isNull())
+    columns = [f"id {aligned.schema['id'].dataType.simpleString()}", *(f"{name} long" for name in [*COUNTS, "n_best", "count_sum"]), "groups_sha256 string"]
+    return rows.mapInArrow(_scored, ", ".join(columns)).withColumnRenamed("id", id_col)
 
 
 def token_alignment(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
