@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from changeloom.llm.subwords import byte_level
 from changeloom.llm.text import chunks, is_space, utf8
 from changeloom.session import read_table
 
-LINKS = ["link_ends", "link_pair", "link_times"]
+LINKS = {"link_sizes": np.int32, "link_pair": np.int32, "link_times": np.int64}  # compressed arrays per chunk
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 WIDE = 16  # tokens of a group beyond which equal ones are counted before they are linked
 CHUNK_BYTES = 1 << 20  # of text that is aligned at once; a task's memory grows with it
@@ -172,11 +173,16 @@ def aligned_passages(spelled: pa.Array, paths: tuple[str, str]) -> tuple[pa.Tabl
     return pa.table({"good": good, **sizes, "groups": spelled_groups}), linked
 
 
+def _code_type(passages: int) -> np.dtype:
+    """The smallest type for a passage's number in its chunk."""
+    return np.dtype(np.uint16 if passages <= 1 << 16 else np.int32)
+
+
 def _first(value: np.ndarray | pa.Array, rows: int) -> pa.Array:
-    """A column whose first row holds the value, an array as a list and numbers as bytes; the other rows are null."""
+    """A column whose first row holds the value, an array as a list and numbers compressed; the other rows are null."""
     if isinstance(value, pa.Array):
         return pa.ListArray.from_arrays(pa.array([0, *[len(value)] * rows], pa.int32()), value, mask=pa.array([False, *[True] * (rows - 1)]))
-    return pa.array([value.tobytes(), *[None] * (rows - 1)], pa.binary())
+    return pa.array([zstandard.compress(value.tobytes(), 1), *[None] * (rows - 1)], pa.binary())
 
 
 def aligned_texts(ids: pa.Array, texts: pa.Array, paths: tuple[str, str]) -> pa.RecordBatch:
@@ -200,16 +206,14 @@ def aligned_texts(ids: pa.Array, texts: pa.Array, paths: tuple[str, str]) -> pa.
     seen = pa.table({"text": np.repeat(np.arange(len(texts)), np.diff(at)), "passage": codes}).group_by(["text", "passage"], use_threads=False).aggregate([])
     linked = seen.join(own, "passage", join_type="inner", use_threads=False).select(["text", "pair"]).group_by(["text", "pair"], use_threads=False).aggregate([])
     documents = np.bincount(linked["pair"].to_numpy(), minlength=len(pairs.dictionary))
-    numbers, rows = codes.astype(np.int32), len(texts)
-    link_ends = np.searchsorted(links["passage"].to_numpy(), np.arange(len(table)), side="right")
+    numbers, rows = codes.astype(_code_type(len(table))), len(texts)
+    linked_by = {"link_sizes": np.bincount(links["passage"].to_numpy(), minlength=len(table)), "link_pair": pairs.indices.to_numpy(), "link_times": links["times"].to_numpy()}
     columns = {
         "id": ids,
         **sums,
         "groups_sha256": pa.array(digests, pa.string()),
-        "passages": pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(numbers)]),
-        "link_ends": _first(link_ends.astype(np.int64), rows),
-        "link_pair": _first(pairs.indices.to_numpy().astype(np.int64), rows),
-        "link_times": _first(links["times"].to_numpy(), rows),
+        "passages": pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((at * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)]),
+        **{name: _first(linked_by[name].astype(kind), rows) for name, kind in LINKS.items()},
         "pairs": _first(pairs.dictionary, rows),
         "documents": _first(pa.array(documents, pa.int64()), rows),
     }
@@ -249,18 +253,20 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds up each text's scores; the links of a chunk come before its texts."""
     scores: list[np.ndarray] = []
+    code_type = np.dtype(np.uint16)
     for batch in batches:
         start = 0
-        for head in [*pc.indices_nonzero(pc.is_valid(batch["link_ends"])).to_pylist(), len(batch)]:
+        for head in [*pc.indices_nonzero(pc.is_valid(batch["link_sizes"])).to_pylist(), len(batch)]:
             part = batch.slice(start, head - start)
             if len(part):
                 data, bounds = utf8_bytes(part["passages"].cast(pa.large_binary()))
-                codes = np.frombuffer(data.tobytes(), np.int32)
-                sums = [pa.array(_per(each[codes], bounds // 4)) for each in scores]
+                codes = np.frombuffer(data.tobytes(), code_type)
+                sums = [pa.array(_per(each[codes], bounds // code_type.itemsize)) for each in scores]
                 yield pa.RecordBatch.from_arrays([*(part[name] for name in ("id", *COUNTS)), *sums, part["groups_sha256"]], ["id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
             if head < len(batch):
-                ends, pair, times = (np.frombuffer(batch[name][head].as_buffer(), np.int64) for name in LINKS)
-                scores = [_per(batch[name][head].values.to_numpy()[pair] * times, np.append(0, ends)) for name in ("best", "count")]
+                sizes, pair, times = (np.frombuffer(zstandard.decompress(batch[name][head].as_py()), kind) for name, kind in LINKS.items())
+                code_type, bounds = _code_type(len(sizes)), np.append(0, np.cumsum(sizes))
+                scores = [_per(batch[name][head].values.to_numpy()[pair] * times, bounds) for name in ("best", "count")]
             start = head + 1
 
 
@@ -270,10 +276,10 @@ def scored_links(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id")
     own = F.array_sort(F.collect_list(F.struct("place", "documents", F.col("best").cast("long").alias("best"))))
     found = wanted.groupBy("chunk").agg(own.alias("own")).select("chunk", F.col("own.best").alias("best"), F.col("own.documents").alias("count"))
     none = F.array().cast("array<long>")
-    heads = aligned.where(F.col("link_ends").isNotNull()).select("chunk", *LINKS).join(found, "chunk", "left")
+    heads = aligned.where(F.col("link_sizes").isNotNull()).select("chunk", *LINKS).join(found, "chunk", "left")
     heads = heads.withColumns({name: F.coalesce(name, none) for name in ("best", "count")})
     texts = aligned.select("chunk", "id", *COUNTS, "groups_sha256", "passages")
-    rows = heads.unionByName(texts, allowMissingColumns=True).repartition("chunk").sortWithinPartitions("chunk", F.col("link_ends").isNull())
+    rows = heads.unionByName(texts, allowMissingColumns=True).repartition("chunk").sortWithinPartitions("chunk", F.col("link_sizes").isNull())
     columns = [f"id {aligned.schema['id'].dataType.simpleString()}", *(f"{name} long" for name in [*COUNTS, "n_best", "count_sum"]), "groups_sha256 string"]
     return rows.mapInArrow(_scored, ", ".join(columns)).withColumnRenamed("id", id_col)
 
