@@ -28,11 +28,10 @@ def lenient_employee_fields(records: DataFrame) -> DataFrame:
     p = p.where(F.col("reason").isNull() | F.col("reason").isin(*coercible))
     p = p.where(F.ltrim(F.col("after_json")).startswith("{"))
     v = image_variant(F.col("after_json"))
-    image = F.from_json("value", "payload struct<after: string>")["payload"]["after"]
 
     def written(name: str) -> F.Column:
-        """How a number is written in the image's own text, since variants hold numbers by value."""
-        found = F.regexp_extract(image, rf'[{{,]\s*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        """How a number is written in the record itself, since variants hold numbers by value."""
+        found = F.regexp_extract("value", rf'"after"\s*:\s*\{{(?:[^{{}}]*,)?\s*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
         return F.when(found != "", found)
 
     # Coerce first, then de-duplicate the slim rows.
