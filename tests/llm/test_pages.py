@@ -29,6 +29,19 @@ def test_markup_settles_a_page_with_an_article():
     assert page_lines(PAGE) == (["Title <1>", "First line. Same block", "Second"], True)
 
 
+@pytest.mark.parametrize("layout", ["no-sidebar", "has-sidebar", "comments-open"])
+def test_names_of_a_layout_hide_no_article(layout):
+    assert page_lines(f'<div class="page {layout}"><article class="post {layout}"><p>Text</p></article></div>') == (["Text"], True)
+
+
+def test_a_longer_name_hides_no_article():
+    assert page_lines('<article class="post-and-related"><p>Text</p></article>') == (["Text"], True)
+
+
+def test_an_article_that_is_a_comment_goes():
+    assert page_lines('<article><p>Text</p></article><article class="comment"><p>A reader</p></article>') == (["Text"], True)
+
+
 def test_lines_shared_with_the_neighbouring_page_go(pages):
     found = {r.page_id: r for r in main_texts(pages).collect()}
     assert [found[k].text for k in range(6)] == [f"Story {k}\n\nEnd {k}" for k in range(6)]
