@@ -76,7 +76,8 @@ def identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         contents, digits = paired.filter("blocks > 1").select(F.explode("names").alias("content")), 1
         while _clash(contents.select("content", _name(F.col("content"), digits, bits).alias("name"))):
             digits += 1
-        named = paired.withColumn("names", _named(F.col("names"), digits, bits))
+        # Texts of one block keep the name that the first check covers.
+        named = paired.withColumn("names", F.when(F.col("blocks") > 1, _named(F.col("names"), digits, bits)).otherwise(F.col("names")[0]))
         most = (most + 1) // 2
     return named.select(id_col, "text_sha256", F.struct("blocks", F.col("names")[0].alias("name")).alias("identity"))
 

@@ -31,6 +31,14 @@ def test_exact_groups_equal_a_plain_grouping(docs, options):
     assert sorted(map(tuple, exact_groups(docs, **options).collect())) == plain_exact_groups(texts(docs))
 
 
+@pytest.mark.parametrize("bits", [4, 16])
+def test_short_texts_stay_apart_beside_a_long_one(spark, bits):
+    """The long text is named in several passes; texts of one block keep the name of the first."""
+    rows = [(k, f"text {k}") for k in range(300)] + [(300, "long " * 40), (301, "text 7")]
+    found = exact_groups(spark.createDataFrame(rows, "doc_id long, text string"), block=16, bits=bits)
+    assert sorted(map(tuple, found.collect())) == plain_exact_groups(rows)
+
+
 def plain_similar_groups(rows, width, percent):
     """Compares every pair."""
     sets = []
