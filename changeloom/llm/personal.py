@@ -30,17 +30,54 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _DIGITS = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+# Characters in an account number of each country, by the IBAN registry.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+# What follows the country code and check digits, in groups of four.
+_IBAN_RESTS = {
+    length: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") + "(?![A-Za-z0-9])")
+    for length in set(_IBAN_LENGTHS.values())
+}
+
+
+def _any_of(words: str) -> re.Pattern[str]:
+    """Any of the words, whole and in either case."""
+    return re.compile(rf"(?<![^\W_])(?:{words.replace(' ', '|')})(?![^\W_])", re.IGNORECASE)
+
+
 # Words that make a span of a kind likelier, and words that speak against any kind.
 _FOR = {
-    "iban": re.compile(r"(?i)iban|account|konto|compte|cuenta|bank|transfer"),
-    "short_card": re.compile(r"(?i)card|karte|carte|tarjeta|credit|amex|payment"),
-    "national_id": re.compile(r"(?i)ssn|social|security|tax|identity|ausweis|national"),
+    "iban": _any_of("iban accounts? konto kontonummer compte cuenta bank bankverbindung transfers?"),
+    "short_card": _any_of("cards? karte kreditkarte carte tarjeta credit amex payments?"),
+    "national_id": _any_of("ssn social security tax identity ausweis personalausweis national"),
 }
-_AGAINST = re.compile(r"(?i)order|invoice|version|isbn|serial|tracking|part no|model")
-_START_SCORES = {"iban": 0.8, "short_card": 0.4, "national_id": 0.3}
+_AGAINST = _any_of(r"orders? invoices? versions? isbn serial tracking part\sno models?")
+_START_SCORES = {"iban": 0.7, "short_card": 0.4, "national_id": 0.3}
 
 
 class Span(NamedTuple):
@@ -82,6 +119,13 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    for head in _IBAN.finditer(text):
+        rest = _IBAN_RESTS[_IBAN_LENGTHS[head[1]]].match(text, head.end()) if head[1] in _IBAN_LENGTHS else None
+        if rest and mod97(text[head.start() : rest.end()]):
+            yield head.start(), rest.end()
+
+
 def _digits(text: str) -> str:
     return text.replace(" ", "").replace("-", "")
 
@@ -100,7 +144,7 @@ def find(text: str) -> list[Span]:
     for m in _PHONE.finditer(text):
         if 8 <= sum(map(m[0].count, "0123456789")) <= 15:
             spans.append(Span("phone", m.start(), m.end(), 1.0))
-    added = [Span("iban", m.start(), m.end(), 1.0) for m in _IBAN.finditer(text) if mod97(m[0])]
+    added = [Span("iban", a, b, 1.0) for a, b in _ibans(text)]
     added += short + [Span("national_id", m.start(), m.end(), 1.0) for m in _NATIONAL.finditer(text)]
     return spans + [s for s in (_weighed(text, s) for s in added) if s.score >= THRESHOLD]
 

@@ -58,6 +58,15 @@ _CAPITAL = np.zeros(256, bool)
 _CAPITAL[65:91] = True
 
 
+def _plain(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes in lower case, accented Latin letters too, with white space for all that parts words."""
+    found = _PLAIN[data]
+    after = np.flatnonzero(data[:-1] == 0xC3) + 1  # À to Þ are C3 80 to C3 9E, but for the sign ×
+    capital = after[(data[after] <= 0x9E) & (data[after] != 0x97)]
+    found[capital] += 32
+    return found
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The votes of each known word, the telling beginnings of words, and the classifier's weights for both."""
@@ -97,7 +106,7 @@ def _read(word: bytes, lexicon: Lexicon) -> int:
 def read_texts(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Each text's votes as bits, and the sum of the weights of the entries that its words match."""
     data, starts = utf8(texts)
-    found, at = words(_PLAIN[data], starts)
+    found, at = words(_plain(data), starts)
     coded = found.dictionary_encode()
     distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     marks = np.fromiter((_read(w, lexicon) for w in distinct), np.int64, len(distinct))
@@ -135,7 +144,7 @@ def read_texts(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarra
 
 
 def _split(text: str) -> list[bytes]:
-    return bytes(_PLAIN[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]).split()
+    return bytes(_plain(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))).split()
 
 
 def telling_beginnings(toxic: Sequence[str], clean: Sequence[str], most: int = VOCABULARY, lift: float = 10.0) -> list[str]:

@@ -2,13 +2,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from changeloom.llm.language import identify, learn_model, sample_texts
 from changeloom.llm.mixing import mixed_documents
 from changeloom.llm.personal import find, personal_data
 from changeloom.llm.quality import quality_rules
-from changeloom.llm.toxicity import toxicity
+from changeloom.llm.toxicity import Lexicon, _listed, read_texts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPOKEN = {
@@ -115,6 +116,18 @@ def test_nearby_words_decide_on_weak_spans():
     assert not find("order 123-45-6789")
 
 
+def test_account_numbers_end_where_their_country_says():
+    """Made-up account numbers followed by words in capitals."""
+    text = "Pay BE68 5390 0754 7034 NOW or DE89370400440532013000 TODAY"
+    assert [text[s.start : s.end] for s in find(text)] == ["BE68 5390 0754 7034", "DE89370400440532013000"]
+
+
+def test_context_can_reject_an_account_number_and_counts_whole_words():
+    assert not find("serial BE68 5390 0754 7034")
+    assert [s.kind for s in find("serial of the bank account BE68 5390 0754 7034")] == ["iban"]
+    assert not find("syntax 123-45-6789")
+
+
 def plain_base(text):
     """The four checked kinds by their patterns alone."""
     spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
@@ -150,6 +163,15 @@ def test_toxic_texts_are_found_in_any_language(spark):
     assert scores[900] == scores[901] < 0.5
 
 
+def test_capitals_with_accents_are_read_like_small_letters():
+    """Made-up insults."""
+    lexicon = Lexicon(_listed(), {}, {})
+    votes = [read_texts(pa.array([text]), lexicon)[0][0] for text in ("Quel CRÉTIN", "quel crétin", "So ein MÜLL × É", "so ein müll", "ein Haus")]
+    assert votes[0] == votes[1] > 0
+    assert votes[2] == votes[3] > 0
+    assert votes[4] == 0
+
+
 def test_word_lists_work_without_labels(docs):
     found = toxicity(docs, docs.select("text", docs["size"].alias("toxic")).filter("false"))
     assert found.count() == docs.count()
