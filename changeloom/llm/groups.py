@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.session import run_folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries run in here delete their shuffle files when they end, not when the driver next collects garbage.
+
+    For queries that run once, as a second run of the same DataFrame would shuffle again.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
 
 def stored(table: DataFrame, name: str = "step") -> DataFrame:
     """The table written to the shared folder and read back, so that its lineage ends there."""
     folder = run_folder(table.sparkSession, name)
-    table.write.parquet(folder)
+    with shuffles_freed(table.sparkSession):
+        table.write.parquet(folder)
     return table.sparkSession.read.parquet(folder)
 
 

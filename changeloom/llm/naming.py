@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.groups import stored
+from changeloom.llm.groups import shuffles_freed, stored
 from changeloom.llm.text import SPACES
 from changeloom.session import read_table
 
@@ -47,7 +47,8 @@ def _named(contents: Column, digits: int, bits: int) -> Column:
 def _clash(contents: DataFrame) -> bool:
     """Whether two different values of ``content`` share a ``name``."""
     ends = contents.groupBy("name").agg(F.min("content").alias("lo"), F.max("content").alias("hi"))
-    return not ends.filter("lo <> hi").isEmpty()
+    with shuffles_freed(contents.sparkSession):
+        return not ends.filter("lo <> hi").isEmpty()
 
 
 def _pairs(names: Column) -> Column:

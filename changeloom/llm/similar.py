@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.groups import connected, stored
+from changeloom.llm.groups import connected, shuffles_freed, stored
 from changeloom.llm.text import chunks, hashed_words, mixed, windows
 from changeloom.session import read_table, run_folder
 
@@ -248,7 +248,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     once = plain.select("text").mapInArrow(prepare, "class long, size int, keys array<long>, left array<int>, held binary, bins binary")
     once = once.groupBy("class").agg(*[F.first(c).alias(c) for c in _PREPARED[1:]])
     name, buckets = f"shingle_sets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    once.write.bucketBy(buckets, "class").sortBy("class").option("path", run_folder(spark, "shingle-sets")).saveAsTable(name)
+    with shuffles_freed(spark):
+        once.write.bucketBy(buckets, "class").sortBy("class").option("path", run_folder(spark, "shingle-sets")).saveAsTable(name)
     roots = stored(connected(_links(spark.table(name), percent)), "roots")
     spark.sql(f"DROP TABLE {name}")
 
