@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from changeloom.llm.text import chunks
+from changeloom.llm.text import chunks, releasing
 from changeloom.session import read_table
 
 SAMPLES = 64
@@ -164,6 +164,7 @@ def sample_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 def _labelled(model: Model, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = np.array(model.languages + ["und"], dtype=object)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, text_col, limit=4 << 20):
             texts = ["" if t is None else t for t in part[text_col].to_pylist()]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.llm.subwords import word_encoder
-from changeloom.llm.text import chunks, hash_each, utf8, words
+from changeloom.llm.text import chunks, hash_each, releasing, utf8, words
 from changeloom.session import read_table, run_folder
 
 LENGTH = 2048
@@ -83,6 +83,7 @@ def tokenised(texts: pa.Array, path: str) -> tuple[pa.Array, np.ndarray, np.ndar
 
 
 def _tokens(path: str):
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             ids, count, key = tokenised(part["text"], path)
@@ -103,6 +104,7 @@ def _cuts(start: int, size: int, room: int, length: int) -> Iterator[tuple[int,
 def _packed(length: int):
     """Lays the documents of a range end to end and cuts the stream into sequences."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
         sequence, filled = TaskContext.get().partitionId() << 33, 0

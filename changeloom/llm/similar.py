@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.llm.groups import connected, shuffles_freed, stored
-from changeloom.llm.text import chunks, hashed_words, mixed, windows
+from changeloom.llm.text import chunks, hashed_words, mixed, releasing, windows
 from changeloom.session import read_table, run_folder
 
 WORDS = 5
@@ -61,6 +61,7 @@ def _at_least(size, percent: int):
 def _measured(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each text's set size and class, and for the whole task how many sets have an element in each slot."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, kind = np.zeros(SLOTS, np.int64), pa.null()
         for part in chunks(batches):
@@ -127,6 +128,7 @@ def _class_of(own: np.ndarray) -> int:
 def _prepared(width: int, levels: np.ndarray, limit: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The class, keys and elements of every set that can have links; 32 bits of an element's hash tell it apart within two sets."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             sets = [own for own in shingle_sets(part["text"], width) if len(own) > 1]
@@ -155,6 +157,7 @@ def _may_share(a: np.ndarray, b: np.ndarray) -> int:
 def _similar(column: str, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keeps the pairs whose sets are similar by ``held``, or may be by ``bins``."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(len(batch), bool)
