@@ -333,28 +333,40 @@ def profile_batches(
     """Enrich one batch of employee changes with the department state, upsert profiles.
 
     With ``retry_unmatched`` (records arriving out of log order), every
-    department version is kept, and employee changes that found no department
-    wait in a pending table and are joined again in later batches, so a
-    department version that arrives after its employees still applies.
+    department version is kept.  Employee changes that found no department wait
+    in a pending table and are joined again in later batches.  So is the change
+    behind a profile when a version of its department arrives late, which may
+    lie between the version it had met and the change.
     """
-    dept_path = f"{folder}/state/departments"
-    pending_path = f"{folder}/state/pending"
+    dept_path, profile_path = f"{folder}/state/departments", f"{folder}/employeeProfiles"
+    pending_path, matched_path = f"{folder}/state/pending", f"{folder}/state/matched"
 
     def fn(parsed: DataFrame, batch_id: int) -> None:
         write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
         versions = department_versions(parsed, parsed=True)
         dims = with_state(spark, versions, dept_path, batch_id, "ID", "dept", retry_unmatched, compact_every)
         emp = employee_facts(parsed, parsed=True).where(F.col("after.DEPT_ID").isNotNull())
-        if retry_unmatched and batch_id > 0:
-            # The previous batch's pending table carries every change still unmatched.
-            earlier = stored_before(spark, pending_path, batch_id, only_previous=True)
-            if earlier is not None:
-                emp = emp.unionByName(earlier.select(*emp.columns))
-        joined = lookup_join_asof(emp, dims, F.col("after.DEPT_ID"), dim_key="ID", dim_col="dept", how="left" if retry_unmatched else "inner")
         if retry_unmatched:
-            write_batch(joined.where(F.col("dept").isNull()).drop("dept"), pending_path, batch_id)
-            joined = joined.where(F.col("dept").isNotNull())
-        upsert(profile_rows(joined), f"{folder}/employeeProfiles", ["employeeId"], LOG, batch_id=batch_id)
+            # The previous batch's pending table carries every change still unmatched.
+            pending = stored_before(spark, pending_path, batch_id, only_previous=True)
+            matched = stored_before(spark, matched_path, batch_id)
+            if pending is not None:
+                emp = emp.unionByName(pending.select(*emp.columns))
+            if matched is not None:
+                latest = latest_by_key(matched.select(*emp.columns), ["id"], LOG)
+                emp = emp.unionByName(latest.join(versions.select("ID").distinct(), F.col("after.DEPT_ID") == versions["ID"], "left_semi"))
+            joined = lookup_join_asof(emp, dims, F.col("after.DEPT_ID"), dim_key="ID", dim_col="dept", how="left").persist()
+            try:
+                write_batch(joined.where(F.col("dept").isNull()).drop("dept"), pending_path, batch_id)
+                found = joined.where(F.col("dept").isNotNull())
+                upsert(found.drop("dept"), matched_path, ["id"], LOG, batch_id=batch_id)
+                # A later join of the same change knew more versions, so it wins.
+                upsert(profile_rows(found).withColumn("_joined", F.lit(batch_id)), profile_path, ["employeeId"], [*LOG, "_joined"], batch_id=batch_id)
+            finally:
+                joined.unpersist()
+        else:
+            joined = lookup_join_asof(emp, dims, F.col("after.DEPT_ID"), dim_key="ID", dim_col="dept")
+            upsert(profile_rows(joined), profile_path, ["employeeId"], LOG, batch_id=batch_id)
         store_versions(versions, dept_path, batch_id, "ID", retry_unmatched, dims, compact_every)
 
     return _parsed_once(fn, [EMPLOYEES.topic, DEPARTMENTS.topic])
