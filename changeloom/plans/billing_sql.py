@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-def _events(name: str, table: str, keys: list[str], numbers: list[str], texts: list[str]) -> str:
+def events(name: str, table: str, keys: list[str], numbers: list[str], texts: list[str], source: str = "added_records") -> str:
     """A common table expression with the decodable events of a table, one per record, and their fields."""
     kinds = [(f, "'DOUBLE','BIGINT','UBIGINT','NULL'") for f in numbers] + [(f, "'VARCHAR','NULL'") for f in texts]
     fits = [
@@ -19,7 +19,7 @@ def _events(name: str, table: str, keys: list[str], numbers: list[str], texts: l
     return f"""
 {name}_payloads AS (
   SELECT DISTINCT "partition", "offset", CASE WHEN json_valid(value) THEN json_extract(value::JSON, '$.payload') END AS p
-  FROM added_records WHERE topic = 'oracle.APPUSER.{table}' AND value IS NOT NULL
+  FROM {source} WHERE topic = 'oracle.APPUSER.{table}' AND value IS NOT NULL
 ),
 {name}_fields AS (
   SELECT op, "partition", "offset", seq, coalesce(json_type(p, '$.after'), 'NULL') = 'OBJECT' AS kept, {", ".join(fields)}
@@ -35,8 +35,8 @@ def _events(name: str, table: str, keys: list[str], numbers: list[str], texts: l
 )"""
 
 
-_INVOICES = _events("invoices", "INVOICES", ["ID"], ["ID", "ORDER_ID", "STATUS", "NET", "TAX_RATE", "DUE_AT"], ["PAID_BY"])
-_LINES = _events("lines", "INVOICE_LINES", ["INVOICE_ID", "LINE_NO"], ["INVOICE_ID", "LINE_NO", "QUANTITY", "AMOUNT"], ["ITEM"])
+_INVOICES = events("invoices", "INVOICES", ["ID"], ["ID", "ORDER_ID", "STATUS", "NET", "TAX_RATE", "DUE_AT"], ["PAID_BY"])
+_LINES = events("lines", "INVOICE_LINES", ["INVOICE_ID", "LINE_NO"], ["INVOICE_ID", "LINE_NO", "QUANTITY", "AMOUNT"], ["ITEM"])
 
 CURRENT_INVOICES = f"""
 WITH {_INVOICES}
@@ -62,8 +62,8 @@ FROM invoices_now i LEFT JOIN gathered g USING (k0)
 """
 
 SHIPMENTS_WITH_ADDRESSES = f"""
-WITH {_events("shipments", "SHIPMENTS", ["ID"], ["ID", "ORDER_ID", "ADDRESS_ID", "WEIGHT_KG"], ["CARRIER", "STATUS"])},
-{_events("addresses", "ADDRESSES", ["ID"], ["ID"], ["STREET", "CITY", "POSTCODE"])},
+WITH {events("shipments", "SHIPMENTS", ["ID"], ["ID", "ORDER_ID", "ADDRESS_ID", "WEIGHT_KG"], ["CARRIER", "STATUS"])},
+{events("addresses", "ADDRESSES", ["ID"], ["ID"], ["STREET", "CITY", "POSTCODE"])},
 joined AS (
   SELECT s.*, a.STREET, a.CITY, a.POSTCODE
   FROM shipments s JOIN addresses a ON a.k0 = CAST(trunc(s.ADDRESS_ID) AS BIGINT) AND a.seq <= s.seq AND a.kept
