@@ -51,13 +51,15 @@ def _pieces(path: str) -> tuple[object, pa.Array]:
 def passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The passages of each text with a space before it, and where each text's passages start.
 
-    A passage starts at a space after a character that is surely not white space.
+    A passage starts at a space after a character that is surely not white space.  A space
+    that ends a text stays with the word before it, since the pieces of a lone space are none.
     """
     data, starts = utf8(pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), pc.fill_null(texts, "").cast(pa.large_string()), pa.scalar("", pa.large_string())))
     before = np.concatenate([np.full(2, 32, np.uint8), data])
     last, lead = before[1:-1], before[:-2]
     solid = (last < 128) & ~is_space(last) | (last >= 128) & (lead >= 0xC3) & (lead <= 0xDF)
     first = (data == 32) & solid
+    first[starts[1:] - 1] = False
     first[starts[:-1]] = True
     begins = np.flatnonzero(first)
     offsets = np.append(begins, len(data)).astype(np.int64)

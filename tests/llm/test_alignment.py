@@ -75,3 +75,11 @@ def test_texts_without_tokens(spark, docs, empty):
     assert token_alignment(empty, *PATHS).count() == 0
     blank = token_alignment(docs.filter("text is null or text = ''"), *PATHS).collect()
     assert {tuple(r)[1:] for r in blank} == {(0, 0, 0, 0, 0, 0, "")}
+
+
+def test_a_closing_space_has_its_token(spark):
+    texts = ["end ", "one two. ", "end", "a\nb "]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(tuple(r) for r in token_alignment(table, *PATHS).collect())
+    assert found == [(k, *own) for k, own in enumerate(plain_alignment(texts))]
+    assert all(row[1] for row in found)
