@@ -40,6 +40,7 @@ from changeloom.functions.envelope import (
     rejected,
     rejects,
     utc_hour,
+    without_read_values,
 )
 from changeloom.operators.asof import lookup_join_asof
 from changeloom.operators.latest import latest_by_key
@@ -104,7 +105,7 @@ def _parsed_once(fn: Callable[[DataFrame, int], None], topics: list[str]) -> Cal
     """
 
     def wrapped(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_changes(batch.where(F.col("topic").isin(*topics))).persist()
+        parsed = without_read_values(parse_changes(batch.where(F.col("topic").isin(*topics)))).persist()
         try:
             fn(parsed, batch_id)
         finally:
@@ -215,7 +216,7 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     partition, offset) grows with the input, so run it on the RocksDB state
     store provider at scale.
     """
-    ch = decoded(stream.where(F.col("topic").isin(*TABLE_TOPICS))).dropDuplicates(RECORD_ID)
+    ch = decoded(stream.where(F.col("topic").isin(*TABLE_TOPICS))).select(*RECORD_ID, "tbl", "op", "source_ts_ms").dropDuplicates(RECORD_ID)
     return ch.groupBy(F.col("tbl").alias("source_table"), "op", utc_hour(F.col("source_ts_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("changes")
     )
