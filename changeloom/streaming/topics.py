@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, open_envelopes, parse_changes, rejects
+from changeloom.functions.envelope import DEPARTMENTS, EMPLOYEES, open_envelopes, parse_changes, rejects, without_read_values
 from changeloom.plans.profiles import PROFILE_COLUMNS, PROFILE_TOPIC, department_versions, employee_facts, join_departments, profile_rows
 from changeloom.sinks.collections import compact, read_collection, upsert, write_batch, written
 from changeloom.sources.topics import RECORD_ID
@@ -27,7 +27,8 @@ def published_profile_batches(spark: SparkSession, folder: str) -> Callable[[Dat
     topic, states = f"{folder}/topics/{PROFILE_TOPIC}", f"{folder}/state/departments"
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_changes(batch.where(F.col("topic").isin(EMPLOYEES.topic, DEPARTMENTS.topic)), tables=[EMPLOYEES, DEPARTMENTS]).persist()
+        parsed = parse_changes(batch.where(F.col("topic").isin(EMPLOYEES.topic, DEPARTMENTS.topic)), tables=[EMPLOYEES, DEPARTMENTS])
+        parsed = without_read_values(parsed).persist()
         try:
             write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
             versions = department_versions(parsed, parsed=True)
@@ -109,7 +110,7 @@ def matching_topic_batches(spark: SparkSession, pattern: str, folder: str, compa
             waiting = stored_before(spark, waiting_path, batch_id, only_previous=True)
             keyed = (records if waiting is None else records.unionByName(waiting)).join(known, "topic", "left")
             write_batch(keyed.where(F.col("fields").isNull()).drop("fields"), waiting_path, batch_id)
-            changes = keyed_changes(keyed.where(F.col("fields").isNotNull())).persist()
+            changes = without_read_values(keyed_changes(keyed.where(F.col("fields").isNotNull()))).persist()
             try:
                 write_batch(changes.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason"), f"{folder}/quarantine", batch_id)
                 good = changes.where(F.col("reason").isNull()).select("topic", "doc_key", "op", "doc", *LOG)
