@@ -10,7 +10,7 @@ are listed by single elements too, as they can be similar to heavy ones.
 
 A key's list is not expanded into all pairs.  Its members are compared with its
 smallest and largest member first, then with a neighbour in an order that differs
-for each list.  Only members that this leaves in different groups are compared
+for each list.  Long lists in many groups take several such turns.  Only members that this leaves in different groups are compared
 with each other, and only if enough elements are left to share from the key on.
 """
 
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.groups import connected, shuffles_freed, stored
 from changeloom.llm.text import chunks, hashed_words, mixed, releasing, windows
-from changeloom.session import read_table, run_folder
+from changeloom.session import read_table
 
 WORDS = 5
 PERCENT = 80
 SLOTS = 1 << 18
 MOST_LIGHT = 64
 BINS = 128
+MOST_TURNS = 5
+CROWDED = 16  # pairs across groups for each member of a list
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _SINGLE = np.uint64(0xD1B54A32D192ED03)
 _SIZE_BITS = 10
@@ -204,6 +206,13 @@ def _apart(listed: DataFrame, links: DataFrame) -> DataFrame:
     return stored(rooted.join(split, "key"), "key-lists")
 
 
+def _crowded(listed: DataFrame) -> bool:
+    """Whether comparing all members across groups costs far more than another turn with neighbours."""
+    counts = listed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.pow("n", F.lit(2))).alias("within"))
+    members, across = counts.agg(F.sum("n"), F.sum(F.pow("n", F.lit(2)) - F.col("within")) / 2).first()
+    return (across or 0) > CROWDED * (members or 0)
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all classes which similar pairs connect."""
     listed = sets.select(F.explode(F.arrays_zip("keys", "left")).alias("k"), "class", "size").select("k.keys", "k.left", "class", "size").withColumnRenamed("keys", "key")
@@ -213,14 +222,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     done = stored(first[0].union(first[1]).filter((F.col("a") < F.col("b")) & _alike("a", "b", percent)).distinct(), "pairs")
     links = _verified(done, sets, percent)
 
-    # In every list the members stand in another order, so each meets many others.
+    # In every list the members stand in another order each time, so each meets many others.
     listed = _apart(listed, links)
-    shuffled = listed.withColumn("turn", F.xxhash64("key", "class")).repartitionByRange("key", "turn").sortWithinPartitions("key", "turn")
-    pairs = shuffled.select("key", "class", "root").mapInArrow(_next_to, "a long, b long").filter(_alike("a", "b", percent)).distinct()
-    pairs = stored(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
-    done, links = done.union(pairs), links.union(_verified(pairs, sets, percent))
+    for turn in range(MOST_TURNS):
+        shuffled = listed.withColumn("turn", F.xxhash64(F.lit(turn), "key", "class")).repartitionByRange("key", "turn").sortWithinPartitions("key", "turn")
+        pairs = shuffled.select("key", "class", "root").mapInArrow(_next_to, "a long, b long").filter(_alike("a", "b", percent)).distinct()
+        pairs = stored(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
+        done, links = done.union(pairs), links.union(_verified(pairs, sets, percent))
+        listed = _apart(listed, links)
+        if not _crowded(listed):
+            break
 
-    listed = _apart(listed, links)
     one, two = (listed.select("key", F.col("class").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("root", "size", "left")]) for c in "ab")
     most = F.least("left_a", "left_b")
     may = most * 100 >= (F.col("size_a") + F.col("size_b") - most) * percent
@@ -252,9 +264,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     once = once.groupBy("class").agg(*[F.first(c).alias(c) for c in _PREPARED[1:]])
     name, buckets = f"shingle_sets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     with shuffles_freed(spark):
-        once.write.bucketBy(buckets, "class").sortBy("class").option("path", run_folder(spark, "shingle-sets")).saveAsTable(name)
+        once.write.bucketBy(buckets, "class").sortBy("class").saveAsTable(name)
     roots = stored(connected(_links(spark.table(name), percent)), "roots")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP TABLE {name}")  # with its files, which are as large as the texts
 
     least = rows.filter("size > 0").groupBy("class").agg(F.min("id").alias("least"))
     linked = roots.join(least, roots["node"] == least["class"]).select("class", "root", "least")

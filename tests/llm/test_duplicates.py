@@ -1,4 +1,6 @@
 import hashlib
+import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,6 +11,7 @@ from changeloom.llm import similar
 from changeloom.llm.groups import connected
 from changeloom.llm.naming import exact_groups
 from changeloom.llm.similar import similar_groups
+from changeloom.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,3 +101,28 @@ def test_connected_follows_long_chains(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 90), (90, 95)]
     found = dict(map(tuple, connected(spark.createDataFrame(chain, "a long, b long")).collect()))
     assert found == {**dict.fromkeys(range(41), 0), 90: 90, 95: 90, 100: 90}
+
+
+def test_files_of_the_sets_go_once_the_groups_are_known(spark, docs):
+    similar_groups(docs)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("shingle_sets")]
+    assert not [name for _, folders, _ in os.walk(shared_dir(spark)) for name in folders if name.startswith("shingle-sets")]
+
+
+def test_long_lists_in_many_groups_are_crowded(spark):
+    """One list of 100 members in as many groups, or in two of which one has a single member."""
+    def lists(root):
+        return spark.range(100).selectExpr("1L AS key", "id AS class", f"{root} AS root")
+
+    assert similar._crowded(lists("id"))
+    assert not similar._crowded(lists("least(id, 1)"))
+    assert not similar._crowded(lists("id").limit(0))
+
+
+def test_more_turns_with_neighbours_change_no_group(spark, monkeypatch):
+    """Made-up copies that each lack part of a passage: many share keys but are too different to link."""
+    monkeypatch.setattr(similar, "CROWDED", 0)
+    draw = random.Random(3)
+    rows = [(k, " ".join(f"w{i}" for i in range(120) if not at <= i < at + width)) for k in range(200) for at, width in [(draw.randrange(90), draw.randrange(8, 30))]]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, found.collect())) == plain_similar_groups(rows, 5, 80)
