@@ -86,3 +86,24 @@ def test_one_parse_gives_the_same_tables_and_rejects(spark, odd_dir):
     assert rows(rejects(parsed)) == rows(rejected(recs))
     for spec in TABLES.values():
         assert rows(parsed_table_changes(parsed, spec)) == rows(table_changes(recs, spec))
+
+
+def test_records_read_without_images_are_judged_alike(spark):
+    # Partly broken values, made up for this test.
+    values = [
+        envelope("c", after={"ID": 1.0, "NAME": "Ana", "DEPT_ID": 2.0, "SALARY": 10}),
+        envelope("u", before={"ID": 2.0, "NAME": 7}, after={"ID": 2.0}),
+        envelope("u", before={"ID": 2.0}, after={"ID": 2.0, "PRICE": "dear"}),
+        envelope("d", before={"ID": 4.0, "NAME": None}, scn="7", commit_scn="9"),
+        envelope("d", before={"NAME": "no id"}),
+        envelope("c", after=[1]),
+        envelope("c", after={"ID": 1.0}) + "x",
+        envelope("c", after={"ID": 1.0}, scn=None),
+        "{oops",
+        "",
+        None,
+    ]
+    rows = records(spark, values)
+    found, whole = parse_changes(rows, images=False), parse_changes(rows)
+    assert set(whole.columns) - set(found.columns) == {"before_json", "after_json", "before_img", "after_img"}
+    assert sorted(found.collect(), key=lambda r: r.offset) == sorted(whole.select(*found.columns).collect(), key=lambda r: r.offset)
