@@ -216,7 +216,7 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     partition, offset) grows with the input, so run it on the RocksDB state
     store provider at scale.
     """
-    ch = decoded(stream.where(F.col("topic").isin(*TABLE_TOPICS))).select(*RECORD_ID, "tbl", "op", "source_ts_ms").dropDuplicates(RECORD_ID)
+    ch = decoded(stream.where(F.col("topic").isin(*TABLE_TOPICS)), images=False).select(*RECORD_ID, "tbl", "op", "source_ts_ms").dropDuplicates(RECORD_ID)
     return ch.groupBy(F.col("tbl").alias("source_table"), "op", utc_hour(F.col("source_ts_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("changes")
     )
