@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from changeloom.llm import similar
+from changeloom.llm import groups, similar
 from changeloom.llm.groups import connected
 from changeloom.llm.naming import exact_groups
 from changeloom.llm.similar import similar_groups
@@ -103,6 +103,31 @@ def test_connected_follows_long_chains(spark):
     assert found == {**dict.fromkeys(range(41), 0), 90: 90, 95: 90, 100: 90}
 
 
+@pytest.mark.parametrize("most", [7, 1 << 20])
+def test_connected_agrees_whether_one_task_or_many_hold_the_links(spark, monkeypatch, most):
+    monkeypatch.setattr(groups, "TASK_LINKS", most)
+    draw = random.Random(most)
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(200)]
+    root = list(range(300))
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = connected(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
+    linked = {node for a, b in links if a != b for node in (a, b)}
+    assert sorted(map(tuple, found)) == sorted((node, root[node]) for node in linked)
+
+
+def test_a_small_table_of_links_takes_few_jobs(spark):
+    """However long its chains are."""
+    links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    spark.sparkContext.setJobGroup("chain", "a chain of links")
+    try:
+        assert connected(links).agg({"root": "max"}).first()[0] == 0
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_files_of_the_sets_go_once_the_groups_are_known(spark, docs):
     similar_groups(docs)
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("shingle_sets")]
