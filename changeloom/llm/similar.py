@@ -10,7 +10,8 @@ are listed by single elements too, as they can be similar to heavy ones.
 
 A key's list is not expanded into all pairs.  Its members are compared with its
 smallest and largest member first, then with a neighbour in an order that differs
-for each list.  Long lists in many groups take several such turns.  Only members that this leaves in different groups are compared
+for each list.  Long lists in many groups take several such turns, as long as
+these find links.  Only members that this leaves in different groups are compared
 with each other, and only if enough elements are left to share from the key on.
 """
 
@@ -36,6 +37,7 @@ MOST_LIGHT = 64
 BINS = 128
 MOST_TURNS = 5
 CROWDED = 16  # pairs across groups for each member of a list
+FRUITFUL = 50  # pairs that a turn compares for each link it finds, at most
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _SINGLE = np.uint64(0xD1B54A32D192ED03)
 _SIZE_BITS = 10
@@ -228,9 +230,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         shuffled = listed.withColumn("turn", F.xxhash64(F.lit(turn), "key", "class")).repartitionByRange("key", "turn").sortWithinPartitions("key", "turn")
         pairs = shuffled.select("key", "class", "root").mapInArrow(_next_to, "a long, b long").filter(_alike("a", "b", percent)).distinct()
         pairs = stored(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
-        done, links = done.union(pairs), links.union(_verified(pairs, sets, percent))
+        found = _verified(pairs, sets, percent)
+        done, links = done.union(pairs), links.union(found)
         listed = _apart(listed, links)
-        if not _crowded(listed):
+        if found.count() * FRUITFUL < pairs.count() or not _crowded(listed):
             break
 
     one, two = (listed.select("key", F.col("class").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("root", "size", "left")]) for c in "ab")
