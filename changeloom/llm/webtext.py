@@ -1,13 +1,14 @@
 """Main text of web pages, by markup and by comparison with the page at the nearest URL.
 
-A page is cut into lines, one for each block of text.  Markup settles most of
-them: menus, adverts and the like are no text, and what an article element holds
-is.  Where a page names no article, its lines are aligned with those of the page
-of the same host whose path is nearest and whose lines differ; the longest common
-subsequence is the site's frame, and its lines go.
-
-Lines within an article stay even if the neighbour has them: pages of a site
-repeat passages and licence lines that belong to their texts.
+A page is cut into lines, one for each block of text; menus, adverts and the like
+are none.  The lines of every page are aligned with those of the page of the same
+host whose path is nearest and whose lines differ.  Their longest common
+subsequence is what the site repeats.
+
+Where a page names no article, the repeated lines are the site's frame and go.
+Lines within an article element stay, as pages of a site repeat passages and
+licence lines that belong to their texts; how many of them are repeated is told
+beside the text.
 """
 
 from __future__ import annotations
@@ -187,14 +188,16 @@ def _place(url: str | None) -> tuple[str, str]:
 
 
 def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The place and the lines of each page, whether markup settles them, and hashes of all lines, those around an article too."""
+    """The place and the lines of each page, whether markup settles them, their positions among all lines, those around an article too, and hashes of all."""
     for part in chunks(batches, column="html"):
         hosts, paths = zip(*map(_place, part["url"].to_pylist()), strict=True)
         every = [_Lines(html or "").lines for html in part["html"].to_pylist()]
         lines, settled = zip(*map(_settled, every), strict=True)
+        places = [[i for i, (_, inside) in enumerate(own) if inside or not kept] for own, kept in zip(every, settled, strict=True)]
         hashes = [[xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) >> 1 for line, _ in own] for own in every]
-        found = [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(settled, pa.bool_()), pa.array(lines, pa.list_(pa.string())), pa.array(hashes, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([part["id"], part["url"], part["key"], *found], ["id", "url", "key", "host", "path", "settled", "lines", "hashes"])
+        found = [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(settled, pa.bool_()), pa.array(lines, pa.list_(pa.string()))]
+        found += [pa.array(places, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([part["id"], part["url"], part["key"], *found], ["id", "url", "key", "host", "path", "settled", "lines", "places", "hashes"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,14 +225,14 @@ def _framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
-    """Every unsettled page with the nearest pages before and after it by path on its host whose lines differ from its own.
+    """Every page with the nearest pages before and after it by path on its host whose lines differ from its own.
 
     Pages in a row with the same lines are a run.  Runs are numbered over the
     whole order, so a host, or a run, may lie in many tasks.
     """
     sorted_rows = outlines.withColumn("digest", F.xxhash64("lines")).repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
-    columns = "key long, host string, path string, settled boolean, lines array<long>, digest long, part long, run long"
-    rows = stored(sorted_rows.select("key", "host", "path", "settled", "lines", "digest").mapInArrow(_runs, columns), "page-order")
+    columns = "key long, host string, path string, lines array<long>, digest long, part long, run long"
+    rows = stored(sorted_rows.select("key", "host", "path", "lines", "digest").mapInArrow(_runs, columns), "page-order")
     kind = F.struct("host", "digest")
     parts = rows.groupBy("part").agg(F.max("run").alias("last"), F.min_by(kind, "run").alias("head"), F.max_by(kind, "run").alias("tail"))  # one row a task of the sort
     order = Window.orderBy("part")
@@ -238,7 +241,7 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     rows = rows.join(F.broadcast(parts.select("part", "first")), "part").withColumn("run", F.col("first") + F.col("run"))
     runs = rows.groupBy("run").agg(F.first("host").alias("host"), F.first("lines").alias("lines"), F.min("path").alias("low"), F.max("path").alias("high"))
     runs = stored(runs, "page-runs")
-    found = rows.filter("not settled").select("run", "key", "host", "path", "lines")
+    found = rows.select("run", "key", "host", "path", "lines")
     for name, step, end in (("before", 1, "high"), ("after", -1, "low")):
         near = runs.select((F.col("run") + step).alias("run"), F.col("host").alias(f"{name}_host"), F.struct(F.col(end).alias("path"), "lines").alias(name))
         found = found.join(near, "run", "left").withColumn(name, F.when(F.col("host") == F.col(f"{name}_host"), F.col(name)))
@@ -246,24 +249,26 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``id_col``, ``url``, ``text`` and ``n_chars`` for every page.
+    """``id_col``, ``url``, ``text``, ``n_chars`` and ``n_repeated`` for every page.
 
     The text's blocks are joined by an empty line; white space within a block is
-    one space.  A null or empty page has an empty text.  Pages without a URL
+    one space.  ``n_repeated`` counts the blocks of the text that the nearest page has too.  A null or empty page has an empty text.  Pages without a URL
     count as one host; a page is never compared with a copy of itself, whatever
     the copy's URL.
     """
     kind = pages.schema[id_col].dataType.simpleString()
     plain = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     plain = plain.withColumn("key", F.xxhash64(F.coalesce("url", F.lit("")), F.coalesce("html", F.lit(""))))
-    columns = f"id {kind}, url string, key long, host string, path string, settled boolean, lines array<string>, hashes array<long>"
+    columns = f"id {kind}, url string, key long, host string, path string, settled boolean, lines array<string>, places array<int>, hashes array<long>"
     outlines = stored(plain.mapInArrow(_outlined, columns), "page-lines")
-    hashed = outlines.select("key", "host", "path", "settled", F.col("hashes").alias("lines"))
+    hashed = outlines.select("key", "host", "path", F.col("hashes").alias("lines"))
     frames = stored(_neighbours(hashed.dropDuplicates(["key"])).mapInArrow(_framed, "key long, shared array<int>"), "page-frames")
     marked = outlines.join(frames, "key", "left")
-    own = F.filter("lines", lambda line, i: F.coalesce(~F.array_contains("shared", i), F.lit(True)))
-    texts = marked.select(F.col("id").alias(id_col), "url", F.array_join(own, "\n\n").alias("text"))
-    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+    repeated = F.coalesce("shared", F.array().cast("array<int>"))
+    own = F.when(F.col("settled"), F.col("lines")).otherwise(F.filter("lines", lambda _, i: ~F.array_contains(repeated, i)))
+    n_repeated = F.when(F.col("settled"), F.size(F.array_intersect("places", repeated))).otherwise(0).cast("long")
+    texts = marked.select(F.col("id").alias(id_col), "url", F.array_join(own, "\n\n").alias("text"), n_repeated.alias("n_repeated"))
+    return texts.select(id_col, "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_repeated")
 
 
 def run_main_texts(spark: SparkSession, base: str) -> DataFrame:

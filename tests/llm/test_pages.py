@@ -69,6 +69,14 @@ def test_lines_around_an_article_tell_the_frame(spark):
     assert {r.page_id: r.text for r in found} == {1: "One", 2: "Two"}
 
 
+def test_articles_are_compared_too_and_keep_what_they_repeat(spark):
+    page = "<body><div>Welcome to the site</div><article><p>Story {0}</p><p>Free to copy</p><p>End {0}</p></article></body>"
+    rows = [(k, f"https://site.example/{k}", page.format(k)) for k in range(3)] + [(3, "https://other.example/3", page.format(3))]
+    found = {r.page_id: r for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {k: r.text for k, r in found.items()} == {k: f"Story {k}\n\nFree to copy\n\nEnd {k}" for k in range(4)}
+    assert {k: r.n_repeated for k, r in found.items()} == {0: 1, 1: 1, 2: 1, 3: 0}
+
+
 def longest(a, b):
     rows = [[0] * (len(b) + 1)]
     for x in a:
